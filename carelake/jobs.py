@@ -20,7 +20,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.plans import marts, staging
+from carelake.functions import (code_to_string, load_timestamp, pad_code, percentage, provider_name,
+                                provider_type, zero_fill, zip5)
+from carelake.operators import aggregates, checks, joins, ordering, relational
+from carelake.plans import cleaning, marts, profiling, publish, quality, reports, staging
+from carelake.session import work_location
+from carelake.sources import csv, parquet
 from carelake.sources.tables import (COUNTIES, CROSSWALK, PROVIDERS, TAXONOMY,
                                      read_raw_table, read_raw_tables)
 
@@ -116,6 +121,444 @@ def provider_directory_job(spark: SparkSession, input_dir: str) -> DataFrame:
                                     _staged_census(spark, input_dir))
 
 
+# ---------------------------------------------------------------- expressions
+
+def code_to_string_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Provider ids as plain decimal text."""
+    raw = read_raw_table(spark, input_dir, PROVIDERS)
+    return raw.select("npi", code_to_string("npi").alias("npi_text"))
+
+
+def zip5_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Postal codes cut to five characters."""
+    raw = read_raw_table(spark, input_dir, PROVIDERS)
+    return raw.select("practice_postal_code", zip5("practice_postal_code").alias("zip_code"))
+
+
+def pad_code_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Crosswalk codes padded and cut to exactly five characters."""
+    raw = read_raw_table(spark, input_dir, CROSSWALK)
+    return raw.select("zip", "county", pad_code("zip").alias("zip_code"),
+                      pad_code("county").alias("county_fips"))
+
+
+def zero_fill_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Crosswalk codes zero-filled to five characters, longer values kept."""
+    raw = read_raw_table(spark, input_dir, CROSSWALK)
+    return raw.select("zip", "county", zero_fill("zip").alias("zip_code"),
+                      zero_fill("county").alias("county_fips"))
+
+
+def provider_type_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Entity codes decoded to Individual, Organization or Unknown."""
+    raw = read_raw_table(spark, input_dir, PROVIDERS)
+    return raw.select("entity_type_code", provider_type("entity_type_code").alias("provider_type"))
+
+
+def provider_name_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Display names of providers."""
+    raw = read_raw_table(spark, input_dir, PROVIDERS)
+    return raw.select("npi", "entity_type_code", provider_name(
+        "entity_type_code", "provider_first_name", "provider_last_name",
+        "provider_organization_name").alias("provider_name"))
+
+
+def percentage_job(spark: SparkSession, input_dir: str, scale: int = 2) -> DataFrame:
+    """Organization share per state, rounded to ``scale`` decimals."""
+    by_state = marts.providers_by_state(_staged_providers(spark, input_dir), sort=False)
+    return by_state.select("state", "organization_providers", "total_providers",
+                           percentage("organization_providers", "total_providers", scale)
+                           .alias("pct_organization"))
+
+
+def load_timestamp_job(spark: SparkSession, input_dir: str, as_of=RELEASE_AS_OF) -> DataFrame:
+    """Specialty codes stamped with the load time."""
+    raw = read_raw_table(spark, input_dir, TAXONOMY)
+    return raw.select("code", load_timestamp(as_of).alias("loaded_at"))
+
+
+# ---------------------------------------------------------------- projections and filters
+
+def select_rename_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Eight provider columns kept in order under their cleaned names."""
+    mapping = [("npi", "NPI"), ("entity_type_code", "entity_type"),
+               ("provider_organization_name", "organization_name"),
+               ("provider_last_name", "last_name"), ("provider_first_name", "first_name"),
+               ("practice_state", "state"), ("practice_postal_code", "zip_code_raw"),
+               ("taxonomy_code_1", "taxonomy_code")]
+    return relational.select_rename(read_raw_table(spark, input_dir, PROVIDERS), mapping)
+
+
+def drop_incomplete_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """County rows that have both a county code and a state."""
+    return relational.drop_incomplete(read_raw_table(spark, input_dir, COUNTIES),
+                                      ["fipscounty", "state"])
+
+
+def filter_rows_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """County rows in California or without a statistical-area code."""
+    counties = read_raw_table(spark, input_dir, COUNTIES)
+    return relational.filter_rows(counties, (F.col("state") == "CA") | F.col("cbsa_code").isNull())
+
+
+# ---------------------------------------------------------------- lookups
+
+def lookup_join_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every staged provider with its specialty columns where the code is known."""
+    specialty = _staged_taxonomy(spark, input_dir).select("taxonomy_code", "classification",
+                                                          "display_name")
+    fact = _staged_providers(spark, input_dir).select("provider_id", "taxonomy_code")
+    return joins.lookup_join(fact, specialty, "taxonomy_code").select(
+        "provider_id", "taxonomy_code", "classification", "display_name")
+
+
+def chained_lookup_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every staged provider with its primary county and the county's names."""
+    providers = _staged_providers(spark, input_dir).select("provider_id", "zip_code")
+    out = joins.chained_lookup(providers, _staged_zip_county(spark, input_dir),
+                               _staged_census(spark, input_dir))
+    return out.select("provider_id", "zip_code", "county_fips", "county_name", "state_name")
+
+
+def matched_lookup_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Staged providers whose ZIP has a primary county, with that county."""
+    providers = _staged_providers(spark, input_dir).select("provider_id", "state", "zip_code")
+    counties = _staged_zip_county(spark, input_dir).select("zip_code", "county_fips")
+    return joins.matched_lookup(providers, counties, "zip_code").select(
+        "provider_id", "state", "zip_code", "county_fips")
+
+
+# ---------------------------------------------------------------- aggregates
+
+def group_count_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Raw provider rows per (state text, entity code), NULL a group of its own."""
+    return aggregates.group_count(read_raw_table(spark, input_dir, PROVIDERS),
+                                  ["practice_state", "entity_type_code"])
+
+
+def conditional_count_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Staged providers of each type per state."""
+    kind = F.col("provider_type")
+    return aggregates.conditional_count(_staged_providers(spark, input_dir), ["state"], {
+        "individual_providers": kind == "Individual",
+        "organization_providers": kind == "Organization",
+        "unknown_providers": kind == "Unknown"})
+
+
+def distinct_count_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Distinct ZIPs, specialty codes and provider ids per state."""
+    return aggregates.distinct_count(_staged_providers(spark, input_dir), ["state"], {
+        "unique_zip_codes": "zip_code", "unique_specialties": "taxonomy_code",
+        "unique_providers": "provider_id"})
+
+
+def global_aggregate_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One row over all staged providers."""
+    return aggregates.global_aggregate(_staged_providers(spark, input_dir), [
+        F.count(F.lit(1)).alias("row_count"),
+        F.count("taxonomy_code").alias("with_taxonomy"),
+        F.count_distinct("state").alias("distinct_states"),
+        F.min("provider_id").alias("min_provider_id"),
+        F.max("provider_id").alias("max_provider_id")])
+
+
+def non_null_count_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Listed county codes with and without a statistical-area code."""
+    counties = read_raw_table(spark, input_dir, COUNTIES)
+    return aggregates.non_null_count(counties, F.col("cbsa_code").isNotNull().alias("has_cbsa"),
+                                     "fipscounty", "non_null")
+
+
+def first_per_group_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per raw ZIP, the crosswalk row chosen by the cleaning rule."""
+    raw = read_raw_table(spark, input_dir, CROSSWALK)
+    return aggregates.first_per_group(raw, ["zip"], weight="res_ratio", tiebreak="county",
+                                      columns=["county", "res_ratio"])
+
+
+def top_row_per_key_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per raw ZIP, the crosswalk row ranked first by the staging rule."""
+    raw = read_raw_table(spark, input_dir, CROSSWALK).select("zip", "county", "res_ratio")
+    kept = raw.filter(F.col("zip").isNotNull() & F.col("county").isNotNull())
+    return ordering.top_row_per_key(kept, ["zip"], [F.desc_nulls_last("res_ratio"),
+                                                    F.asc_nulls_last("county")])
+
+
+# ---------------------------------------------------------------- orderings
+
+def sort_rows_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The by-county mart in state, total, county order with row positions."""
+    by_county = providers_by_county_unsorted(spark, input_dir)
+    out = ordering.sort_rows(by_county, [F.asc_nulls_last("state"), F.desc_nulls_last("total_providers"),
+                                         F.asc_nulls_last("county_fips")], position="position")
+    return out.select("position", "state", "county_fips", "total_providers",
+                      "individual_providers", "organization_providers", "unique_zip_codes")
+
+
+def top_k_job(spark: SparkSession, input_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` largest (state, county) rows of the by-geography mart."""
+    geo = marts.providers_by_geography(_staged_providers(spark, input_dir),
+                                       _staged_zip_county(spark, input_dir),
+                                       _staged_census(spark, input_dir), sort=False)
+    return ordering.top_k(geo, [F.desc("total_providers")] + [
+        F.asc_nulls_last(c) for c in ("state", "state_name", "county_fips", "county_name")], k)
+
+
+def head_rows_job(spark: SparkSession, input_dir: str, n: int = 5) -> DataFrame:
+    """A quick look at ``n`` raw provider rows."""
+    raw = read_raw_table(spark, input_dir, PROVIDERS)
+    return ordering.head_rows(raw.select(
+        "npi", "entity_type_code", "provider_organization_name", "provider_last_name",
+        "provider_first_name", "practice_state", "practice_postal_code", "taxonomy_code_1"), n)
+
+
+def providers_by_county_unsorted(spark: SparkSession, input_dir: str) -> DataFrame:
+    return marts.providers_by_county(_staged_providers(spark, input_dir),
+                                     _staged_zip_county(spark, input_dir), sort=False)
+
+
+def providers_by_state_unsorted(spark: SparkSession, input_dir: str) -> DataFrame:
+    return marts.providers_by_state(_staged_providers(spark, input_dir), sort=False)
+
+
+# ---------------------------------------------------------------- data tests
+
+def check_not_null_job(spark: SparkSession, input_dir: str, column: str = "provider_name") -> DataFrame:
+    """Staged providers whose ``column`` is NULL."""
+    return checks.check_not_null(_staged_providers(spark, input_dir), column)
+
+
+def check_unique_job(spark: SparkSession, input_dir: str, column: str = "provider_id") -> DataFrame:
+    """Staged values of ``column`` held by more than one row."""
+    return checks.check_unique(_staged_providers(spark, input_dir), column)
+
+
+def check_range_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """States whose individual share lies outside 0..100."""
+    return checks.check_range(providers_by_state_unsorted(spark, input_dir), "pct_individual",
+                              0, 100, key="state")
+
+
+def check_relationship_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """County codes of the by-county mart missing from the staged crosswalk."""
+    return checks.check_relationship(providers_by_county_unsorted(spark, input_dir), "county_fips",
+                                     _staged_zip_county(spark, input_dir), "county_fips")
+
+
+def check_no_empty_state_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """States of the by-state mart with no providers."""
+    return checks.check_no_empty_state(providers_by_state_unsorted(spark, input_dir))
+
+
+def _all_marts(spark, input_dir, as_of=RELEASE_AS_OF) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    staged = {"stg_providers": _staged_providers(spark, input_dir, as_of),
+              "stg_taxonomy": _staged_taxonomy(spark, input_dir, as_of),
+              "stg_zip_county": _staged_zip_county(spark, input_dir, as_of),
+              "stg_census": _staged_census(spark, input_dir, as_of)}
+    return publish.build_marts(staged, as_of), staged
+
+
+def quality_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 22 mart tests with failures per test."""
+    built, staged = _all_marts(spark, input_dir)
+    return quality.quality_report(built, staged["stg_zip_county"])
+
+
+def mart_invariants_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Cross-checks between marts and staging."""
+    built, staged = _all_marts(spark, input_dir)
+    return quality.mart_invariants(
+        built["mart_provider_summary"], built["mart_providers_by_state"],
+        built["mart_provider_directory"], staged["stg_providers"],
+        built["mart_providers_by_county"], built["mart_providers_by_geography"],
+        staged["stg_zip_county"])
+
+
+def primary_county_rule_diff_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """ZIPs where the cleaning and staging rules choose different counties."""
+    raw = read_raw_table(spark, input_dir, CROSSWALK)
+    return quality.primary_county_rule_diff(cleaning.clean_zip_county(raw),
+                                            staging.stage_zip_county(raw))
+
+
+def lookup_key_duplicates_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Repeated keys in the specialty and county lookups."""
+    return quality.lookup_key_duplicates(_staged_taxonomy(spark, input_dir),
+                                         _staged_census(spark, input_dir))
+
+
+def unknown_taxonomy_codes_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Provider specialty codes missing from the code list."""
+    return quality.unknown_taxonomy_codes(_staged_providers(spark, input_dir),
+                                          _staged_taxonomy(spark, input_dir))
+
+
+# ---------------------------------------------------------------- reports
+
+def _directory_unsorted(spark, input_dir) -> DataFrame:
+    return marts.provider_directory(_staged_providers(spark, input_dir),
+                                    _staged_taxonomy(spark, input_dir),
+                                    _staged_zip_county(spark, input_dir),
+                                    _staged_census(spark, input_dir), sort=False)
+
+
+def top_states_job(spark: SparkSession, input_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` states with the most providers."""
+    return reports.top_states(providers_by_state_unsorted(spark, input_dir), k)
+
+
+def providers_in_state_job(spark: SparkSession, input_dir: str, state: str = "CA",
+                           n: int = 20) -> DataFrame:
+    """A short listing of one state's directory providers."""
+    return reports.providers_in_state(_directory_unsorted(spark, input_dir), state, n)
+
+
+def top_specialties_job(spark: SparkSession, input_dir: str, k: int = 15) -> DataFrame:
+    """The ``k`` specialty classifications with the most directory rows."""
+    return reports.top_specialties(_directory_unsorted(spark, input_dir), k)
+
+
+def counties_per_state_job(spark: SparkSession, input_dir: str, k: int = 15) -> DataFrame:
+    """The ``k`` states listing the most counties."""
+    return reports.counties_per_state(read_raw_table(spark, input_dir, COUNTIES), k)
+
+
+def county_share_job(spark: SparkSession, input_dir: str, k: int = 10) -> DataFrame:
+    """Shares of listed counties among the top ``k`` states."""
+    return reports.county_share(read_raw_table(spark, input_dir, COUNTIES), k)
+
+
+def cbsa_coverage_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Counties with and without a statistical-area code."""
+    return reports.cbsa_coverage(read_raw_table(spark, input_dir, COUNTIES))
+
+
+def top_specialties_per_state_job(spark: SparkSession, input_dir: str, k: int = 5) -> DataFrame:
+    """Each state's ``k`` largest specialty groups."""
+    dist = marts.specialty_distribution(_staged_providers(spark, input_dir),
+                                        _staged_taxonomy(spark, input_dir), sort=False)
+    return reports.top_specialties_per_state(dist, k)
+
+
+def unmapped_zip_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Providers per state whose ZIP has no primary county."""
+    return reports.unmapped_zip_report(_staged_providers(spark, input_dir),
+                                       _staged_zip_county(spark, input_dir))
+
+
+def cross_state_county_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Provider-county pairs that cross a state line."""
+    return reports.cross_state_county_report(_staged_providers(spark, input_dir),
+                                             _staged_zip_county(spark, input_dir),
+                                             _staged_census(spark, input_dir))
+
+
+# ---------------------------------------------------------------- profiling
+
+def column_profile_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Position, name, type and NULL count of every provider column."""
+    return profiling.column_profile(read_raw_table(spark, input_dir, PROVIDERS))
+
+
+CROSSWALK_NUMERIC = ("zip", "county", "res_ratio", "bus_ratio", "oth_ratio", "tot_ratio")
+
+
+def describe_table_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Exact descriptive statistics of the crosswalk's numeric columns."""
+    return profiling.describe_table(read_raw_table(spark, input_dir, CROSSWALK),
+                                    CROSSWALK_NUMERIC, exact=True)
+
+
+def describe_table_approx_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sketch-based statistics of the provider id and the three dates."""
+    return profiling.describe_table(read_raw_table(spark, input_dir, PROVIDERS),
+                                    ["npi", "enumeration_date", "last_update_date",
+                                     "deactivation_date"], exact=False)
+
+
+def summarize_table_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Exact column summary of the by-state mart."""
+    return profiling.summarize_table(providers_by_state_unsorted(spark, input_dir), exact=True)
+
+
+def summarize_table_approx_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sketch-based column summary of the raw provider table."""
+    return profiling.summarize_table(read_raw_table(spark, input_dir, PROVIDERS), exact=False)
+
+
+# ---------------------------------------------------------------- files and publishing
+
+def _sink_location(spark, name: str) -> str:
+    return work_location(spark, name)
+
+
+def clean_provider_file_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Clean the provider release into a Parquet dataset and read it back."""
+    location = _sink_location(spark, "clean_provider_file")
+    cleaning.clean_provider_file(read_raw_table(spark, input_dir, PROVIDERS), location)
+    return spark.read.parquet(location)
+
+
+def clean_zip_county_file_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Clean the crosswalk into one county per ZIP, stored as Parquet, read back."""
+    location = _sink_location(spark, "clean_zip_county_file")
+    cleaning.clean_zip_county_file(read_raw_table(spark, input_dir, CROSSWALK), location)
+    return spark.read.parquet(location)
+
+
+def cleaning_audit_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows and columns of the provider and crosswalk inputs before and after cleaning."""
+    return cleaning.cleaning_audit(
+        spark, read_raw_table(spark, input_dir, PROVIDERS),
+        read_raw_table(spark, input_dir, CROSSWALK),
+        _sink_location(spark, "cleaning_audit"))
+
+
+def parquet_sink_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Store the specialty code list as Parquet; report location and rows read back."""
+    uri = _sink_location(spark, "parquet_sink") + "//"
+    location = parquet.parquet_sink(read_raw_table(spark, input_dir, TAXONOMY), uri)
+    return spark.read.parquet(location).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(location).alias("location"), "row_count")
+
+
+def csv_sink_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write the provider table as CSV and report the rows written."""
+    written = csv.csv_sink(read_raw_table(spark, input_dir, PROVIDERS),
+                           _sink_location(spark, "csv_sink"))
+    return spark.range(1).select(F.lit(written).cast("long").alias("rows_written"))
+
+
+SAMPLE_ORDER = ("npi", "entity_type_code", "practice_state", "practice_postal_code",
+                "taxonomy_code_1")
+
+
+def sample_export_job(spark: SparkSession, input_dir: str, n: int = 100) -> DataFrame:
+    """Export the first ``n`` provider rows in key order as CSV, read back as text."""
+    raw = read_raw_table(spark, input_dir, PROVIDERS).select(*SAMPLE_ORDER)
+    return csv.sample_export(raw, _sink_location(spark, "sample_export"), n,
+                             [F.asc_nulls_last(c) for c in SAMPLE_ORDER])
+
+
+def publish_marts_job(spark: SparkSession, input_dir: str, as_of=RELEASE_AS_OF) -> DataFrame:
+    """Rebuild and store the six marts; report rows per stored mart."""
+    return publish.publish_marts(spark, read_raw_tables(spark, input_dir),
+                                 _sink_location(spark, "marts"), as_of)
+
+
+def build_and_test_marts_job(spark: SparkSession, input_dir: str, as_of=RELEASE_AS_OF) -> DataFrame:
+    """Rebuild the marts, then run the 22 data tests on the stored tables."""
+    return publish.build_and_test_marts(spark, read_raw_tables(spark, input_dir),
+                                        _sink_location(spark, "marts"), as_of)
+
+
+def directory_export_by_state_job(spark: SparkSession, input_dir: str,
+                                  state: str = "CA") -> DataFrame:
+    """Write the directory partitioned by state and read one state back."""
+    return publish.directory_export_by_state(spark, _directory_unsorted(spark, input_dir),
+                                             _sink_location(spark, "directory_by_state"), state)
+
+
 def main(argv: list[str] | None = None) -> None:
     import argparse
 

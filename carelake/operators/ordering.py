@@ -64,3 +64,38 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int) -> DataFrame:
 def head_rows(df: DataFrame, n: int = 5) -> DataFrame:
     """Any ``n`` rows, in no stated order; reads only as many rows as needed."""
     return df.limit(n)
+
+
+def rank_within_groups(df: DataFrame, group: str, value: str,
+                       partitions: int | None = None) -> DataFrame:
+    """Add ``rank``: the 1-based position of each row inside its group in
+    ascending ``value`` order (NULLs last; ties numbered in scan order).
+
+    Nothing is gathered into one task, even when one group holds most rows:
+    rows are range-partitioned on (group, value) and sorted, the sorted rows
+    are checkpointed so the numbering is stable across task retries, and each
+    row's rank is the number of rows of its group in earlier partitions plus
+    its place within its partition. The helper tables hold one row per
+    (partition, group) block, at most partitions + groups rows.
+    """
+    from carelake.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
+    order = [F.asc_nulls_last(group), F.asc_nulls_last(value)]
+    ordered = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+               .checkpoint(eager=True))
+    part = F.spark_partition_id()
+    tagged = ordered.select(
+        part.alias("_part"),
+        (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias("_local"),
+        *[F.col(c) for c in ordered.columns])
+    blocks = tagged.groupBy("_part", group).agg(F.min("_local").alias("_first"),
+                                                F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_part", group, "_first",
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    ranked = tagged.join(F.broadcast(blocks), ["_part", group])
+    return ranked.select(
+        *[F.col(c) for c in ordered.columns],
+        (F.col("_before") + F.col("_local") - F.col("_first") + 1).alias("rank"))

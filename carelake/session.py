@@ -24,6 +24,7 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "carelake",
                   shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
@@ -37,6 +38,8 @@ def build_session(master: str | None = None, app_name: str = "carelake",
     conf["spark.ui.enabled"] = "false"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
