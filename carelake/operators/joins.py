@@ -32,6 +32,20 @@ def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     return F.broadcast(lookup) if n <= max_rows else lookup
 
 
+def bounded_broadcasts(*lookups: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """Check several lookups in one small Spark job and mark each that has at
+    most ``max_rows`` rows for broadcast (the others are returned unmarked)."""
+    if max_rows <= 0 or not lookups:
+        return list(lookups)
+    counts = [lk.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"))
+              .select(F.lit(i).alias("i"), "n") for i, lk in enumerate(lookups)]
+    union = counts[0]
+    for c in counts[1:]:
+        union = union.unionByName(c)
+    sizes = {r["i"]: r["n"] for r in union.collect()}
+    return [F.broadcast(lk) if sizes[i] <= max_rows else lk for i, lk in enumerate(lookups)]
+
+
 def lookup_join(fact: DataFrame, lookup: DataFrame, key: str | Sequence[str],
                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Left outer equi-join: every fact row stays, with NULL lookup columns when
@@ -52,7 +66,8 @@ def chained_lookup(providers: DataFrame, zip_county: DataFrame, census: DataFram
     Both steps are left joins, so providers without a county or without a
     census match stay, with NULLs. The second key comes from the first lookup.
     """
-    with_county = lookup_join(providers, zip_county.select("zip_code", "county_fips"),
-                              "zip_code", max_rows)
-    names = census.select("county_fips", "county_name", "state_name")
-    return lookup_join(with_county, names, "county_fips", max_rows)
+    counties, names = bounded_broadcasts(
+        zip_county.select("zip_code", "county_fips"),
+        census.select("county_fips", "county_name", "state_name"), max_rows=max_rows)
+    with_county = providers.join(counties, "zip_code", "left")
+    return with_county.join(names, "county_fips", "left")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions import load_timestamp, percentage
 from carelake.functions.providers import INDIVIDUAL, ORGANIZATION
-from carelake.operators.joins import lookup_join, matched_lookup
+from carelake.operators.joins import bounded_broadcasts, matched_lookup
 from carelake.plans.staging import AsOf
 
 MART_NAMES = (
@@ -83,9 +83,11 @@ def providers_by_geography(providers: DataFrame, zip_county: DataFrame, census:
     """As :func:`providers_by_county`, with the county's name and state name from
     the county list. A county missing from the list keeps NULL names; a county
     code listed twice yields a row per listing."""
-    located = matched_lookup(providers, zip_county.select("zip_code", "county_fips"), "zip_code")
-    named = lookup_join(located, census.select("county_fips", "county_name", "state_name"),
-                        "county_fips")
+    counties, names = bounded_broadcasts(
+        zip_county.select("zip_code", "county_fips"),
+        census.select("county_fips", "county_name", "state_name"))
+    located = providers.join(counties, "zip_code", "inner")
+    named = located.join(names, "county_fips", "left")
     out = named.groupBy("state", "state_name", "county_fips", "county_name").agg(*_type_counts())
     return (out.orderBy(F.asc_nulls_last("state"), F.desc("total_providers"),
                         F.asc_nulls_last("county_fips"), F.asc_nulls_last("state_name"),
@@ -130,11 +132,12 @@ def provider_directory(providers: DataFrame, taxonomy: DataFrame, zip_county: Da
         F.col("display_name").alias("specialty_name"))
     base = providers.select("provider_id", "provider_type", "provider_name", "state",
                             "zip_code", "taxonomy_code")
-    with_specialty = lookup_join(base, specialty, "taxonomy_code")
-    with_county = lookup_join(with_specialty, zip_county.select("zip_code", "county_fips"),
-                              "zip_code")
-    named = lookup_join(with_county, census.select("county_fips", "county_name", "state_name"),
-                        "county_fips")
+    specialty, counties, names = bounded_broadcasts(
+        specialty, zip_county.select("zip_code", "county_fips"),
+        census.select("county_fips", "county_name", "state_name"))
+    with_specialty = base.join(specialty, "taxonomy_code", "left")
+    with_county = with_specialty.join(counties, "zip_code", "left")
+    named = with_county.join(names, "county_fips", "left")
     out = named.select(*DIRECTORY_COLUMNS)
     return (out.orderBy(F.asc_nulls_last("state"), F.asc_nulls_last("provider_name"))
             if sort else out)

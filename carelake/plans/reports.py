@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import percentage
-from carelake.operators.joins import lookup_join, matched_lookup
+from carelake.operators.joins import bounded_broadcasts, lookup_join
 from carelake.operators.ordering import top_k
 
 
@@ -96,9 +96,10 @@ def cross_state_county_report(providers: DataFrame, zip_county: DataFrame,
                               census: DataFrame) -> DataFrame:
     """Provider-county pairs whose county (per the county list) lies in a
     different state than the provider's practice state, counted per state pair."""
-    located = matched_lookup(providers.select("state", "zip_code"),
-                             zip_county.select("zip_code", "county_fips"), "zip_code")
-    paired = matched_lookup(located, census.select("county_fips", "state_abbr"), "county_fips")
+    counties, states = bounded_broadcasts(zip_county.select("zip_code", "county_fips"),
+                                          census.select("county_fips", "state_abbr"))
+    located = providers.select("state", "zip_code").join(counties, "zip_code", "inner")
+    paired = located.join(states, "county_fips", "inner")
     cross = paired.filter(F.col("state") != F.col("state_abbr"))
     return cross.groupBy("state", F.col("state_abbr").alias("county_state")).agg(
         F.count(F.lit(1)).alias("providers"))
