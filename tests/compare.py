@@ -57,3 +57,14 @@ def assert_matches_sql(df, sql: str, data_dir: str):
     got = spark_rows(df)
     assert len(got) == len(expected)
     assert got == expected
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text that ``df.explain(mode)`` prints."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
