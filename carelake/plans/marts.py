@@ -2,7 +2,8 @@
 
 Provider rows are the only input that grows; every lookup is joined through
 :mod:`carelake.operators.joins`, which broadcasts it after checking its size.
-Counts use ``count_if`` so an empty group gives 0, and shares use
+The five aggregate marts start from :func:`provider_rollup`; counts are sums
+of rolled-up rows (0, never NULL, for a type with no rows), and shares use
 :func:`carelake.functions.percentage`.
 """
 
@@ -22,23 +23,42 @@ MART_NAMES = (
 )
 
 
-def _is(kind: str) -> Column:
-    return F.col("provider_type") == kind
+ROLLUP_KEYS = ("state", "zip_code", "taxonomy_code", "provider_type")
+
+
+def provider_rollup(providers: DataFrame) -> DataFrame:
+    """Staged providers counted per (state, ZIP, specialty code, type).
+
+    Every aggregate mart needs only these four columns, and exact distinct
+    counts of ZIPs and codes survive the rollup because both are among its
+    keys. Rolling up first is one hash aggregate with a map-side combine over
+    the provider rows; the lookups are then joined to, and the marts computed
+    from, a table whose size is bounded by the number of distinct
+    combinations rather than by the number of providers.
+    """
+    return providers.groupBy(*ROLLUP_KEYS).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _rows_of(kind: str | None = None) -> Column:
+    """Provider rows in a rollup group, optionally only of one type (0 otherwise)."""
+    if kind is None:
+        return F.col("rows")
+    return F.when(F.col("provider_type") == kind, F.col("rows")).otherwise(F.lit(0))
 
 
 def _type_counts() -> list[Column]:
-    return [F.count(F.lit(1)).alias("total_providers"),
-            F.count_if(_is(INDIVIDUAL)).alias("individual_providers"),
-            F.count_if(_is(ORGANIZATION)).alias("organization_providers")]
+    return [F.sum(_rows_of()).alias("total_providers"),
+            F.sum(_rows_of(INDIVIDUAL)).alias("individual_providers"),
+            F.sum(_rows_of(ORGANIZATION)).alias("organization_providers")]
 
 
 def provider_summary(providers: DataFrame, as_of: AsOf = None) -> DataFrame:
     """One row: totals by type, distinct states, ZIPs and taxonomy codes (exact
     text), and the shares of individuals and organizations (NULL on no rows)."""
-    totals = providers.agg(
-        F.count(F.lit(1)).alias("total_providers"),
-        F.count_if(_is(INDIVIDUAL)).alias("total_individuals"),
-        F.count_if(_is(ORGANIZATION)).alias("total_organizations"),
+    totals = provider_rollup(providers).agg(
+        F.coalesce(F.sum(_rows_of()), F.lit(0)).alias("total_providers"),
+        F.coalesce(F.sum(_rows_of(INDIVIDUAL)), F.lit(0)).alias("total_individuals"),
+        F.coalesce(F.sum(_rows_of(ORGANIZATION)), F.lit(0)).alias("total_organizations"),
         F.count_distinct("state").alias("total_states"),
         F.count_distinct("zip_code").alias("total_zip_codes"),
         F.count_distinct("taxonomy_code").alias("total_specialties"),
@@ -55,7 +75,7 @@ def provider_summary(providers: DataFrame, as_of: AsOf = None) -> DataFrame:
 def providers_by_state(providers: DataFrame, sort: bool = True) -> DataFrame:
     """Per state text: totals by type, distinct ZIPs and taxonomy codes and the
     individual share; largest states first."""
-    out = providers.groupBy("state").agg(
+    out = provider_rollup(providers).groupBy("state").agg(
         *_type_counts(),
         F.count_distinct("zip_code").alias("unique_zip_codes"),
         F.count_distinct("taxonomy_code").alias("unique_specialties"),
@@ -71,7 +91,8 @@ def providers_by_county(providers: DataFrame, zip_county: DataFrame, sort: bool
     """Per provider state and primary county of the provider's ZIP. Providers
     whose ZIP has no county are left out; the state is the provider's, so one
     county can appear under several states."""
-    located = matched_lookup(providers, zip_county.select("zip_code", "county_fips"), "zip_code")
+    located = matched_lookup(provider_rollup(providers),
+                             zip_county.select("zip_code", "county_fips"), "zip_code")
     out = located.groupBy("state", "county_fips").agg(
         *_type_counts(), F.count_distinct("zip_code").alias("unique_zip_codes"))
     return (out.orderBy(F.asc_nulls_last("state"), F.desc("total_providers"),
@@ -86,7 +107,7 @@ def providers_by_geography(providers: DataFrame, zip_county: DataFrame, census:
     counties, names = bounded_broadcasts(
         zip_county.select("zip_code", "county_fips"),
         census.select("county_fips", "county_name", "state_name"))
-    located = providers.join(counties, "zip_code", "inner")
+    located = provider_rollup(providers).join(counties, "zip_code", "inner")
     named = located.join(names, "county_fips", "left")
     out = named.groupBy("state", "state_name", "county_fips", "county_name").agg(*_type_counts())
     return (out.orderBy(F.asc_nulls_last("state"), F.desc("total_providers"),
@@ -101,10 +122,9 @@ def specialty_distribution(providers: DataFrame, taxonomy: DataFrame, sort: bool
               .select("taxonomy_code",
                       F.col("classification").alias("specialty_classification"),
                       F.col("display_name").alias("specialty_name")))
-    matched = matched_lookup(providers.select("state", "zip_code", "taxonomy_code"), lookup,
-                             "taxonomy_code")
+    matched = matched_lookup(provider_rollup(providers), lookup, "taxonomy_code")
     out = matched.groupBy("state", "specialty_classification", "specialty_name").agg(
-        F.count(F.lit(1)).alias("provider_count"),
+        F.sum("rows").alias("provider_count"),
         F.count_distinct("zip_code").alias("zip_codes_covered"))
     return (out.orderBy(F.asc_nulls_last("state"), F.desc("provider_count"),
                         F.asc_nulls_last("specialty_classification"),

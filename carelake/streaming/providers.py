@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from carelake.functions import percentage
 from carelake.functions.providers import INDIVIDUAL, ORGANIZATION
+from carelake.plans.marts import ROLLUP_KEYS, provider_rollup
 from carelake.plans.staging import AsOf, stage_providers
 
 
@@ -45,10 +46,10 @@ def read_staged_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def _by_state_from_partials(partials: DataFrame) -> DataFrame:
-    """The per-state mart from per-batch (state, zip, code, type) counts."""
+def by_state_from_rollup(rollup: DataFrame) -> DataFrame:
+    """The per-state mart from (state, ZIP, code, type, rows) counts."""
     rows = F.col("rows")
-    out = partials.groupBy("state").agg(
+    out = rollup.groupBy("state").agg(
         F.sum(rows).alias("total_providers"),
         F.sum(F.when(F.col("provider_type") == INDIVIDUAL, rows).otherwise(0)).alias("individual_providers"),
         F.sum(F.when(F.col("provider_type") == ORGANIZATION, rows).otherwise(0)).alias("organization_providers"),
@@ -65,21 +66,28 @@ def maintain_providers_by_state(spark: SparkSession, landing: str, state_dir: st
                                 files_per_batch: int | None = None) -> None:
     """Keep the per-state mart at ``state_dir/mart`` current as files land.
 
-    Each micro-batch is staged and reduced to counts per (state, ZIP,
-    specialty code, type), stored under ``state_dir/partials/batch_id=<id>``.
-    Writing by batch id makes a replayed batch overwrite its own partial, so
-    restarts never double count. After each batch the mart is recomputed
-    from the partials (exact distinct ZIPs and codes included) and replaced.
+    The running state is the provider rollup (rows per state, ZIP, specialty
+    code and type) of everything processed so far, stored as one version per
+    batch under ``state_dir/rollup/batch_id=<id>``. Batch ``n`` merges its own
+    rollup into version ``n - 1`` and writes version ``n``; batch ids are
+    consecutive and a batch is replayed with the same files after a failure,
+    so a replay rewrites the same version and nothing is counted twice. The
+    state's size is bounded by the distinct combinations, not by the rows
+    seen. After each batch the mart (exact distinct ZIPs and codes included)
+    is recomputed from the new version and replaced.
     """
-    partial_root = f"{state_dir}/partials"
+    rollup_root = f"{state_dir}/rollup"
     mart_path = f"{state_dir}/mart"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = stage_providers(batch)
-        partial = staged.groupBy("state", "zip_code", "taxonomy_code", "provider_type").agg(
-            F.count(F.lit(1)).alias("rows"))
-        partial.write.mode("overwrite").parquet(f"{partial_root}/batch_id={batch_id}")
-        _by_state_from_partials(spark.read.parquet(partial_root)).write.mode("overwrite").parquet(mart_path)
+        current = provider_rollup(stage_providers(batch))
+        if batch_id > 0:
+            previous = spark.read.parquet(f"{rollup_root}/batch_id={batch_id - 1}")
+            current = (current.unionByName(previous).groupBy(*ROLLUP_KEYS)
+                       .agg(F.sum("rows").alias("rows")))
+        version = f"{rollup_root}/batch_id={batch_id}"
+        current.write.mode("overwrite").parquet(version)
+        by_state_from_rollup(spark.read.parquet(version)).write.mode("overwrite").parquet(mart_path)
 
     query = (provider_stream(spark, landing, schema, files_per_batch).writeStream
              .foreachBatch(handle).option("checkpointLocation", checkpoint)
