@@ -72,6 +72,12 @@ def csv_scan_lenient(spark: SparkSession, path: str, infer_rows: int = 10_000) -
     return raw.select(*chosen)
 
 
+# Writes quote every value, so values with edge blanks, commas or
+# quotes survive any reader. NULL and the empty string are both written as
+# an empty quoted field and both read back as NULL.
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "quoteAll": "true"}
+
+
 def csv_sink(df: DataFrame, uri: str, partitions: int | None = None) -> int:
     """Write ``df`` as CSV with a header, replacing earlier output; return the
     number of rows written, observed during the write itself (no second pass)."""
@@ -79,7 +85,7 @@ def csv_sink(df: DataFrame, uri: str, partitions: int | None = None) -> int:
     counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     if partitions:
         counted = counted.coalesce(partitions)
-    counted.write.mode("overwrite").options(**CSV_OPTIONS).csv(uri.rstrip("/"))
+    counted.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(uri.rstrip("/"))
     return int(observation.get["rows"])
 
 
