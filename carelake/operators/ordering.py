@@ -30,9 +30,16 @@ def sort_rows(df: DataFrame, order_by: Sequence[Column], position: str | None =
     """
     if position is None:
         return df.orderBy(*order_by)
+    from carelake.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n_parts, *order_by).sortWithinPartitions(*order_by)
-    ordered = ranged.checkpoint(eager=True)
+    # A row id as the last key lets the range partitioner split runs of equal
+    # keys, so a key shared by a large share of rows does not land in one task.
+    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
+    full_order = [*order_by, F.col("_tie")]
+    ranged = keyed.repartitionByRange(n_parts, *full_order).sortWithinPartitions(*full_order)
+    ordered = ranged.checkpoint(eager=True).drop("_tie")
     tagged = ordered.select(
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"),
@@ -82,9 +89,12 @@ def rank_within_groups(df: DataFrame, group: str, value: str,
 
     checkpoint_root(df.sparkSession)
     n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
-    order = [F.asc_nulls_last(group), F.asc_nulls_last(value)]
-    ordered = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-               .checkpoint(eager=True))
+    # The row id breaks ties so that a value repeated by many rows can still be
+    # split across partitions.
+    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
+    order = [F.asc_nulls_last(group), F.asc_nulls_last(value), F.col("_tie")]
+    ordered = (keyed.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+               .checkpoint(eager=True).drop("_tie"))
     part = F.spark_partition_id()
     tagged = ordered.select(
         part.alias("_part"),

@@ -131,6 +131,12 @@ def specialty_distribution(providers: DataFrame, taxonomy: DataFrame, sort: bool
                         F.asc_nulls_last("specialty_name")) if sort else out)
 
 
+# Directory order: state, then name (NULL last); the provider id after them
+# only breaks ties, so equal (state, name) keys can be range-split.
+def directory_order() -> list[Column]:
+    return [F.asc_nulls_last("state"), F.asc_nulls_last("provider_name"),
+            F.asc_nulls_last("provider_id")]
+
 DIRECTORY_COLUMNS = (
     "provider_id", "provider_type", "provider_name", "state", "zip_code",
     "specialty_classification", "specialty_name", "county_fips", "county_name", "state_name",
@@ -143,8 +149,8 @@ def provider_directory(providers: DataFrame, taxonomy: DataFrame, zip_county: Da
     where known; sorted by state, then name.
 
     The sort is the one shuffle of every provider row. It is a range sort on
-    (state, name), so a state holding a large share of providers is split
-    across many tasks by name rather than landing on one.
+    (state, name, id), so a state holding a large share of providers, or many
+    rows with the same or a missing name, is split across many tasks.
     """
     specialty = taxonomy.select(
         "taxonomy_code",
@@ -159,5 +165,4 @@ def provider_directory(providers: DataFrame, taxonomy: DataFrame, zip_county: Da
     with_county = with_specialty.join(counties, "zip_code", "left")
     named = with_county.join(names, "county_fips", "left")
     out = named.select(*DIRECTORY_COLUMNS)
-    return (out.orderBy(F.asc_nulls_last("state"), F.asc_nulls_last("provider_name"))
-            if sort else out)
+    return out.orderBy(*directory_order()) if sort else out

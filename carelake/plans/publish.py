@@ -26,11 +26,11 @@ DIRECTORY_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in marts
 def write_directory(directory: DataFrame, location: str) -> None:
     """Write the directory with one folder per state value.
 
-    Rows are range-partitioned on (state, name) before the write: each task
+    Rows are range-partitioned on (state, name, id) before the write: each task
     holds a contiguous slice, so a large state is spread over several tasks
     and each task writes to few state folders, already sorted by name.
     """
-    order = [F.asc_nulls_last("state"), F.asc_nulls_last("provider_name")]
+    order = marts.directory_order()
     laid_out = directory.repartitionByRange(*order).sortWithinPartitions(*order)
     laid_out.write.mode("overwrite").partitionBy("state").parquet(location)
 

@@ -137,3 +137,22 @@ def test_aggregates_survive_repartitioning(spark):
         assert got == expected
         counted = spark_rows(aggregates.group_count(df, ["g"]))
         assert sum(c for _, c in counted) == len(rows)
+
+
+def test_rank_splits_a_value_shared_by_a_third_of_rows(spark):
+    rows = [("g", 7.0 if i % 3 == 0 else float(i)) for i in range(3000)]
+    ranked = ordering.rank_within_groups(spark.createDataFrame(rows, "g string, v double"), "g", "v",
+                                         partitions=6)
+    sizes = [r[1] for r in ranked.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 1000
+    assert ranked.select(F.max("rank")).first()[0] == 3000
+
+
+def test_sort_rows_splits_equal_keys(spark):
+    rows = [("CA" if i % 3 else "NY", None, None, i) for i in range(1200)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    out = ordering.sort_rows(df, [F.asc_nulls_last("g"), F.asc_nulls_last("t")], position="position",
+                             partitions=4)
+    sizes = [r[1] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 400
+    assert sorted(r["position"] for r in out.collect()) == list(range(1, 1201))
