@@ -2,6 +2,9 @@
 
 Provider rows are the only input that grows; every lookup is joined through
 :mod:`carelake.operators.joins`, which broadcasts it after checking its size.
+Functions that join lookups take ``max_rows``; pass ``max_rows=0`` when the
+lookups were already checked (and marked) by
+:func:`carelake.operators.joins.bounded_broadcasts`.
 The five aggregate marts start from :func:`provider_rollup`; counts are sums
 of rolled-up rows (0, never NULL, for a type with no rows), and shares use
 :func:`carelake.functions.percentage`.
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions import load_timestamp, percentage
 from carelake.functions.providers import INDIVIDUAL, ORGANIZATION
-from carelake.operators.joins import bounded_broadcasts, matched_lookup
+from carelake.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcasts, matched_lookup
 from carelake.plans.staging import AsOf
 
 MART_NAMES = (
@@ -87,12 +90,13 @@ def providers_by_state(providers: DataFrame, sort: bool = True) -> DataFrame:
     return out.orderBy(F.desc("total_providers"), F.asc_nulls_last("state")) if sort else out
 
 
-def providers_by_county(providers: DataFrame, zip_county: DataFrame, sort: bool = True) -> DataFrame:
+def providers_by_county(providers: DataFrame, zip_county: DataFrame, sort: bool = True,
+                        max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Per provider state and primary county of the provider's ZIP. Providers
     whose ZIP has no county are left out; the state is the provider's, so one
     county can appear under several states."""
     located = matched_lookup(provider_rollup(providers),
-                             zip_county.select("zip_code", "county_fips"), "zip_code")
+                             zip_county.select("zip_code", "county_fips"), "zip_code", max_rows)
     out = located.groupBy("state", "county_fips").agg(
         *_type_counts(), F.count_distinct("zip_code").alias("unique_zip_codes"))
     return (out.orderBy(F.asc_nulls_last("state"), F.desc("total_providers"),
@@ -100,13 +104,13 @@ def providers_by_county(providers: DataFrame, zip_county: DataFrame, sort: bool
 
 
 def providers_by_geography(providers: DataFrame, zip_county: DataFrame, census: DataFrame,
-                           sort: bool = True) -> DataFrame:
+                           sort: bool = True, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """As :func:`providers_by_county`, with the county's name and state name from
     the county list. A county missing from the list keeps NULL names; a county
     code listed twice yields a row per listing."""
     counties, names = bounded_broadcasts(
         zip_county.select("zip_code", "county_fips"),
-        census.select("county_fips", "county_name", "state_name"))
+        census.select("county_fips", "county_name", "state_name"), max_rows=max_rows)
     located = provider_rollup(providers).join(counties, "zip_code", "inner")
     named = located.join(names, "county_fips", "left")
     out = named.groupBy("state", "state_name", "county_fips", "county_name").agg(*_type_counts())
@@ -115,14 +119,15 @@ def providers_by_geography(providers: DataFrame, zip_county: DataFrame, census:
                         F.asc_nulls_last("county_name")) if sort else out)
 
 
-def specialty_distribution(providers: DataFrame, taxonomy: DataFrame, sort: bool = True) -> DataFrame:
+def specialty_distribution(providers: DataFrame, taxonomy: DataFrame, sort: bool = True,
+                           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Per state, specialty classification and display name: providers and the
     distinct ZIPs they cover. Unknown codes and NULL classifications drop out."""
     lookup = (taxonomy.filter(F.col("classification").isNotNull())
               .select("taxonomy_code",
                       F.col("classification").alias("specialty_classification"),
                       F.col("display_name").alias("specialty_name")))
-    matched = matched_lookup(provider_rollup(providers), lookup, "taxonomy_code")
+    matched = matched_lookup(provider_rollup(providers), lookup, "taxonomy_code", max_rows)
     out = matched.groupBy("state", "specialty_classification", "specialty_name").agg(
         F.sum("rows").alias("provider_count"),
         F.count_distinct("zip_code").alias("zip_codes_covered"))
@@ -144,7 +149,8 @@ DIRECTORY_COLUMNS = (
 
 
 def provider_directory(providers: DataFrame, taxonomy: DataFrame, zip_county: DataFrame,
-                       census: DataFrame, sort: bool = True) -> DataFrame:
+                       census: DataFrame, sort: bool = True,
+                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Every staged provider with specialty, primary county and county names
     where known; sorted by state, then name.
 
@@ -160,7 +166,7 @@ def provider_directory(providers: DataFrame, taxonomy: DataFrame, zip_county: Da
                             "zip_code", "taxonomy_code")
     specialty, counties, names = bounded_broadcasts(
         specialty, zip_county.select("zip_code", "county_fips"),
-        census.select("county_fips", "county_name", "state_name"))
+        census.select("county_fips", "county_name", "state_name"), max_rows=max_rows)
     with_specialty = base.join(specialty, "taxonomy_code", "left")
     with_county = with_specialty.join(counties, "zip_code", "left")
     named = with_county.join(names, "county_fips", "left")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelake.operators.joins import bounded_broadcasts
 from carelake.plans import marts
 from carelake.plans.quality import quality_report
 from carelake.plans.staging import AsOf, staged_tables
@@ -47,14 +48,16 @@ def read_directory_state(spark: SparkSession, location: str, state: str) -> Data
 
 def build_marts(staged: Mapping[str, DataFrame], as_of: AsOf = None) -> dict[str, DataFrame]:
     """The six marts from staged providers, taxonomy, crosswalk and counties."""
-    p, t, z, c = (staged[n] for n in STAGED_FOR_MARTS)
+    p = staged["stg_providers"]
+    # The three lookups are size-checked once, in one job, for all six marts.
+    t, z, c = bounded_broadcasts(*(staged[n] for n in STAGED_FOR_MARTS[1:]))
     return {
         "mart_provider_summary": marts.provider_summary(p, as_of),
         "mart_providers_by_state": marts.providers_by_state(p),
-        "mart_providers_by_county": marts.providers_by_county(p, z),
-        "mart_providers_by_geography": marts.providers_by_geography(p, z, c),
-        "mart_specialty_distribution": marts.specialty_distribution(p, t),
-        "mart_provider_directory": marts.provider_directory(p, t, z, c, sort=False),
+        "mart_providers_by_county": marts.providers_by_county(p, z, max_rows=0),
+        "mart_providers_by_geography": marts.providers_by_geography(p, z, c, max_rows=0),
+        "mart_specialty_distribution": marts.specialty_distribution(p, t, max_rows=0),
+        "mart_provider_directory": marts.provider_directory(p, t, z, c, sort=False, max_rows=0),
     }
 
 
