@@ -42,6 +42,15 @@ def provider_rollup(providers: DataFrame) -> DataFrame:
     return providers.groupBy(*ROLLUP_KEYS).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def as_rollup(providers: DataFrame) -> DataFrame:
+    """``providers`` as a rollup: returned as is when it already is one (it has
+    the rollup keys and ``rows``), else rolled up by :func:`provider_rollup`.
+    This lets a pipeline that stored the rollup once feed it to every mart."""
+    if {*ROLLUP_KEYS, "rows"} <= set(providers.columns):
+        return providers
+    return provider_rollup(providers)
+
+
 def _rows_of(kind: str | None = None) -> Column:
     """Provider rows in a rollup group, optionally only of one type (0 otherwise)."""
     if kind is None:
@@ -58,7 +67,7 @@ def _type_counts() -> list[Column]:
 def provider_summary(providers: DataFrame, as_of: AsOf = None) -> DataFrame:
     """One row: totals by type, distinct states, ZIPs and taxonomy codes (exact
     text), and the shares of individuals and organizations (NULL on no rows)."""
-    totals = provider_rollup(providers).agg(
+    totals = as_rollup(providers).agg(
         F.coalesce(F.sum(_rows_of()), F.lit(0)).alias("total_providers"),
         F.coalesce(F.sum(_rows_of(INDIVIDUAL)), F.lit(0)).alias("total_individuals"),
         F.coalesce(F.sum(_rows_of(ORGANIZATION)), F.lit(0)).alias("total_organizations"),
@@ -78,7 +87,7 @@ def provider_summary(providers: DataFrame, as_of: AsOf = None) -> DataFrame:
 def providers_by_state(providers: DataFrame, sort: bool = True) -> DataFrame:
     """Per state text: totals by type, distinct ZIPs and taxonomy codes and the
     individual share; largest states first."""
-    out = provider_rollup(providers).groupBy("state").agg(
+    out = as_rollup(providers).groupBy("state").agg(
         *_type_counts(),
         F.count_distinct("zip_code").alias("unique_zip_codes"),
         F.count_distinct("taxonomy_code").alias("unique_specialties"),
@@ -95,7 +104,7 @@ def providers_by_county(providers: DataFrame, zip_county: DataFrame, sort: bool
     """Per provider state and primary county of the provider's ZIP. Providers
     whose ZIP has no county are left out; the state is the provider's, so one
     county can appear under several states."""
-    located = matched_lookup(provider_rollup(providers),
+    located = matched_lookup(as_rollup(providers),
                              zip_county.select("zip_code", "county_fips"), "zip_code", max_rows)
     out = located.groupBy("state", "county_fips").agg(
         *_type_counts(), F.count_distinct("zip_code").alias("unique_zip_codes"))
@@ -111,7 +120,7 @@ def providers_by_geography(providers: DataFrame, zip_county: DataFrame, census:
     counties, names = bounded_broadcasts(
         zip_county.select("zip_code", "county_fips"),
         census.select("county_fips", "county_name", "state_name"), max_rows=max_rows)
-    located = provider_rollup(providers).join(counties, "zip_code", "inner")
+    located = as_rollup(providers).join(counties, "zip_code", "inner")
     named = located.join(names, "county_fips", "left")
     out = named.groupBy("state", "state_name", "county_fips", "county_name").agg(*_type_counts())
     return (out.orderBy(F.asc_nulls_last("state"), F.desc("total_providers"),
@@ -127,7 +136,7 @@ def specialty_distribution(providers: DataFrame, taxonomy: DataFrame, sort: bool
               .select("taxonomy_code",
                       F.col("classification").alias("specialty_classification"),
                       F.col("display_name").alias("specialty_name")))
-    matched = matched_lookup(provider_rollup(providers), lookup, "taxonomy_code", max_rows)
+    matched = matched_lookup(as_rollup(providers), lookup, "taxonomy_code", max_rows)
     out = matched.groupBy("state", "specialty_classification", "specialty_name").agg(
         F.sum("rows").alias("provider_count"),
         F.count_distinct("zip_code").alias("zip_codes_covered"))

@@ -46,17 +46,23 @@ def read_directory_state(spark: SparkSession, location: str, state: str) -> Data
     return df.filter(F.col("state") == F.lit(state)).select(*marts.DIRECTORY_COLUMNS)
 
 
-def build_marts(staged: Mapping[str, DataFrame], as_of: AsOf = None) -> dict[str, DataFrame]:
-    """The six marts from staged providers, taxonomy, crosswalk and counties."""
+def build_marts(staged: Mapping[str, DataFrame], as_of: AsOf = None,
+                rollup: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The six marts from staged providers, taxonomy, crosswalk and counties.
+
+    ``rollup`` (from :func:`carelake.plans.marts.provider_rollup`) feeds the
+    five aggregate marts when given; the directory always reads provider rows.
+    """
     p = staged["stg_providers"]
+    r = rollup if rollup is not None else p
     # The three lookups are size-checked once, in one job, for all six marts.
     t, z, c = bounded_broadcasts(*(staged[n] for n in STAGED_FOR_MARTS[1:]))
     return {
-        "mart_provider_summary": marts.provider_summary(p, as_of),
-        "mart_providers_by_state": marts.providers_by_state(p),
-        "mart_providers_by_county": marts.providers_by_county(p, z, max_rows=0),
-        "mart_providers_by_geography": marts.providers_by_geography(p, z, c, max_rows=0),
-        "mart_specialty_distribution": marts.specialty_distribution(p, t, max_rows=0),
+        "mart_provider_summary": marts.provider_summary(r, as_of),
+        "mart_providers_by_state": marts.providers_by_state(r),
+        "mart_providers_by_county": marts.providers_by_county(r, z, max_rows=0),
+        "mart_providers_by_geography": marts.providers_by_geography(r, z, c, max_rows=0),
+        "mart_specialty_distribution": marts.specialty_distribution(r, t, max_rows=0),
         "mart_provider_directory": marts.provider_directory(p, t, z, c, sort=False, max_rows=0),
     }
 
@@ -96,10 +102,18 @@ def publish_marts(spark: SparkSession, raw: Mapping[str, DataFrame], location: s
                   as_of: AsOf = None) -> DataFrame:
     """Stage once, build the six marts, store each as a SQL table under its
     name (the directory partitioned by state), and return each mart's name
-    with the row count read back from the stored table."""
+    with the row count read back from the stored table.
+
+    The provider rollup is also stored once, so the five aggregate marts read
+    a table of distinct (state, ZIP, code, type) combinations instead of each
+    re-reading the staged provider rows.
+    """
     root = location.rstrip("/")
     stored = stage_once(spark, raw, root, as_of)
-    for name, df in build_marts(stored, as_of).items():
+    rollup_path = f"{root}/staging/provider_rollup"
+    marts.provider_rollup(stored["stg_providers"]).write.mode("overwrite").parquet(rollup_path)
+    rollup = spark.read.parquet(rollup_path)
+    for name, df in build_marts(stored, as_of, rollup).items():
         _store_table(spark, name, df, f"{root}/marts/{name}",
                      "state" if name == "mart_provider_directory" else None)
     return stored_mart_counts(spark)

@@ -45,3 +45,13 @@ def test_staging_views_are_queryable(spark):
     assert counts == {"stg_providers": 8, "stg_taxonomy": 3, "stg_zip_county": 5,
                       "stg_census": 5, "stg_fips": 5}
     assert spark.sql("SELECT count(*) FROM stg_fips WHERE state_code = 'CA'").first()[0] == 2
+
+
+def test_stored_marts_equal_direct_marts(spark, scratch):
+    raw = raw_tables(spark)
+    publish.publish_marts(spark, raw, os.path.join(scratch, "marts"), AS_OF).collect()
+    staged = staging.staged_tables(raw, AS_OF)
+    direct = publish.build_marts(staged, AS_OF)
+    for name, df in direct.items():
+        stored = spark.table(name).select(*df.columns)
+        assert spark_rows(stored) == spark_rows(df), name
