@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators.checks import check_relationship, check_unique
 from carelake.operators.joins import bounded_broadcast
+from carelake.plans.marts import as_rollup
 
 # The mart tests: not-null columns per mart, then the other checks.
 NOT_NULL_TESTS = (
@@ -130,8 +131,8 @@ def unknown_taxonomy_codes(providers: DataFrame, taxonomy: DataFrame) -> DataFra
     """Provider specialty codes missing from the code list, with how many
     provider rows and states use each."""
     known = taxonomy.select("taxonomy_code").filter(F.col("taxonomy_code").isNotNull()).distinct()
-    unknown = (providers.select("taxonomy_code", "state")
+    unknown = (as_rollup(providers).select("taxonomy_code", "state", "rows")
                .filter(F.col("taxonomy_code").isNotNull())
                .join(bounded_broadcast(known), "taxonomy_code", "left_anti"))
     return unknown.groupBy("taxonomy_code").agg(
-        F.count(F.lit(1)).alias("provider_rows"), F.count_distinct("state").alias("states"))
+        F.sum("rows").alias("provider_rows"), F.count_distinct("state").alias("states"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carelake.functions import percentage
 from carelake.operators.joins import bounded_broadcasts, lookup_join
 from carelake.operators.ordering import top_k
+from carelake.plans.marts import as_rollup
 
 
 def top_states(by_state: DataFrame, k: int = 10) -> DataFrame:
@@ -81,14 +82,15 @@ def top_specialties_per_state(distribution: DataFrame, k: int = 5) -> DataFrame:
 
 def unmapped_zip_report(providers: DataFrame, zip_county: DataFrame) -> DataFrame:
     """Per state, staged providers whose ZIP has no primary county, the distinct
-    unmatched ZIPs, and the state's total."""
+    unmatched ZIPs, and the state's total. Works on the provider rollup, so
+    the crosswalk is probed once per (state, ZIP, code, type) combination."""
     keys = zip_county.select("zip_code", F.lit(True).alias("_mapped"))
-    flagged = lookup_join(providers.select("state", "zip_code"), keys, "zip_code")
+    flagged = lookup_join(as_rollup(providers).select("state", "zip_code", "rows"), keys, "zip_code")
     unmapped = F.col("_mapped").isNull()
     report = flagged.groupBy("state").agg(
-        F.count_if(unmapped).alias("unmapped_providers"),
+        F.sum(F.when(unmapped, F.col("rows")).otherwise(0)).alias("unmapped_providers"),
         F.count_distinct(F.when(unmapped, F.col("zip_code"))).alias("unmapped_zip_codes"),
-        F.count(F.lit(1)).alias("total_providers"))
+        F.sum("rows").alias("total_providers"))
     return report.filter(F.col("unmapped_providers") > 0)
 
 
@@ -98,8 +100,8 @@ def cross_state_county_report(providers: DataFrame, zip_county: DataFrame,
     different state than the provider's practice state, counted per state pair."""
     counties, states = bounded_broadcasts(zip_county.select("zip_code", "county_fips"),
                                           census.select("county_fips", "state_abbr"))
-    located = providers.select("state", "zip_code").join(counties, "zip_code", "inner")
+    located = as_rollup(providers).select("state", "zip_code", "rows").join(counties, "zip_code", "inner")
     paired = located.join(states, "county_fips", "inner")
     cross = paired.filter(F.col("state") != F.col("state_abbr"))
     return cross.groupBy("state", F.col("state_abbr").alias("county_state")).agg(
-        F.count(F.lit(1)).alias("providers"))
+        F.sum("rows").alias("providers"))
