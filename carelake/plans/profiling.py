@@ -222,3 +222,21 @@ def table_inventory(spark: SparkSession, datasets: Mapping[str, str]) -> DataFra
     """
     rows = [(name, *_dataset_status(spark, path)) for name, path in datasets.items()]
     return spark.createDataFrame(rows, INVENTORY_SCHEMA)
+
+
+def catalog_inventory(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """The inventory for tables and views registered in the session catalog
+    (what ``SHOW TABLES`` lists), with rows and columns per table. A table
+    that cannot be read is reported as 'unreadable'; byte sizes are NULL."""
+    rows = []
+    for table in spark.catalog.listTables(database):
+        name = table.name if not table.namespace else f"{'.'.join(table.namespace)}.{table.name}"
+        if table.isTemporary:
+            name = table.name
+        try:
+            df = spark.table(name)
+            n = df.count()
+            rows.append((name, "ok" if n else "empty", n, len(df.columns), None))
+        except Exception:  # a broken table is reported, never raised
+            rows.append((name, "unreadable", None, None, None))
+    return spark.createDataFrame(rows, INVENTORY_SCHEMA)

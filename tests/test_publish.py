@@ -55,3 +55,12 @@ def test_stored_marts_equal_direct_marts(spark, scratch):
     for name, df in direct.items():
         stored = spark.table(name).select(*df.columns)
         assert spark_rows(stored) == spark_rows(df), name
+
+
+def test_catalog_inventory_lists_published_marts(spark, scratch):
+    from carelake.plans.profiling import catalog_inventory
+
+    publish.publish_marts(spark, raw_tables(spark), os.path.join(scratch, "marts"), AS_OF).collect()
+    got = {r["dataset"].split(".")[-1]: r for r in catalog_inventory(spark).collect()}
+    assert got["mart_provider_directory"]["row_count"] == 8
+    assert got["mart_providers_by_state"]["status"] == "ok"
