@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    """The session's shuffle partition count, the size every other shuffle uses."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def top_row_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
     """Number each key's rows in ``order_by`` order and keep row 1.
 
@@ -33,7 +38,7 @@ def sort_rows(df: DataFrame, order_by: Sequence[Column], position: str | None =
     from carelake.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
-    n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n_parts = partitions or _shuffle_partitions(df)
     # A row id as the last key lets the range partitioner split runs of equal
     # keys, so a key shared by a large share of rows does not land in one task.
     keyed = df.withColumn("_tie", F.monotonically_increasing_id())
@@ -88,7 +93,7 @@ def rank_within_groups(df: DataFrame, group: str, value: str,
     from carelake.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
-    n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n_parts = partitions or _shuffle_partitions(df)
     # The row id breaks ties so that a value repeated by many rows can still be
     # split across partitions.
     keyed = df.withColumn("_tie", F.monotonically_increasing_id())
