@@ -117,35 +117,52 @@ def sheet_rows(content: bytes) -> Iterator[list[str | None]]:
                     el.clear()
 
 
-def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+# Rows decoded per output batch, so a large sheet never sits in memory whole.
+DECODE_BATCH_ROWS = 50_000
+
+
+def _decoder(batch_rows: int = DECODE_BATCH_ROWS):
     """Executor side: one output row per sheet row. Row 0 maps each header to
-    its position, later rows map headers to cell text (skipped cells absent)."""
+    its position, later rows map headers to cell text (skipped cells absent).
+    Output comes in frames of at most ``batch_rows`` rows."""
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from _decode(batches, batch_rows)
+    return decode
+
+
+def _decode(batches: Iterator[pd.DataFrame], batch_rows: int) -> Iterator[pd.DataFrame]:
+    def frame(path, numbers, cells):
+        return pd.DataFrame({"path": [path] * len(numbers), "row_number": numbers, "cells": cells})
+
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            out_rows, out_cells = [], []
             rows = sheet_rows(bytes(content))
             header = next(rows, None)
             if header is None:
                 continue
             names = [h if h is not None else f"_c{i}" for i, h in enumerate(header)]
-            out_rows.append(0)
-            out_cells.append({name: str(i) for i, name in enumerate(names)})
+            out_rows = [0]
+            out_cells = [{name: str(i) for i, name in enumerate(names)}]
             for n, values in enumerate(rows, start=1):
                 out_rows.append(n)
                 out_cells.append({names[i]: v for i, v in enumerate(values)
                                   if v is not None and i < len(names)})
-            yield pd.DataFrame({"path": [path] * len(out_rows), "row_number": out_rows,
-                                "cells": out_cells})
+                if len(out_rows) >= batch_rows:
+                    yield frame(path, out_rows, out_cells)
+                    out_rows, out_cells = [], []
+            if out_rows:
+                yield frame(path, out_rows, out_cells)
 
 
-def read_workbook_cells(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+def read_workbook_cells(spark: SparkSession, folder: str, pattern: str = "*.xlsx",
+                        batch_rows: int = DECODE_BATCH_ROWS) -> DataFrame:
     """Decode every workbook under ``folder`` in parallel into (path,
     row_number, cells) rows; row 0 of each file holds header positions."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(folder.rstrip("/")))
     n_files = files.select("path").count()
     spread = files.repartition(max(1, n_files), "path")
-    return spread.mapInPandas(_decode, CELLS_SCHEMA)
+    return spread.mapInPandas(_decoder(batch_rows), CELLS_SCHEMA)
 
 
 def workbook_header(cells: DataFrame) -> list[str]:

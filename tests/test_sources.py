@@ -92,6 +92,8 @@ def test_workbooks_align_by_header(spark, scratch):
         "CITY": ("city", "string"), "RATIO": ("ratio", "double")})
     assert spark_rows(typed) == normalized([
         (501, 36103, "HOLTSVILLE", 1.0), (2139, 25017, None, 0.25), (2140, None, "BOSTON, MA", 0.5)])
+    tiny_batches = workbooks.read_workbook_cells(spark, folder, batch_rows=1)
+    assert tiny_batches.filter("row_number > 0").count() == 3
     out = os.path.join(scratch, "books_csv")
     assert workbooks.workbooks_to_csv(spark, folder, out) == 3
     header = ["ZIP", "COUNTY", "CITY", "RATIO"]
