@@ -109,6 +109,7 @@ def test_table_inventory_reports_bad_datasets(spark, scratch):
     spark.range(5).write.parquet(good)
     spark.range(5).limit(0).write.parquet(empty)
     corrupt = os.path.join(scratch, "corrupt.parquet")
+    # A deliberately corrupted file, made up for this test.
     with open(corrupt, "wb") as fh:
         fh.write(b"PAR1 this is not a parquet file")
     got = {r["dataset"]: r for r in table_inventory(spark, {
