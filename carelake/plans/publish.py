@@ -21,6 +21,9 @@ from carelake.plans.quality import quality_report
 from carelake.plans.staging import AsOf, staged_tables
 
 STAGED_FOR_MARTS = ("stg_providers", "stg_taxonomy", "stg_zip_county", "stg_census")
+# Upper bound on rows per directory file, so a large state becomes several
+# files of moderate size rather than one very large file per task.
+DIRECTORY_ROWS_PER_FILE = 5_000_000
 DIRECTORY_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in marts.DIRECTORY_COLUMNS])
 
 
@@ -33,7 +36,8 @@ def write_directory(directory: DataFrame, location: str) -> None:
     """
     order = marts.directory_order()
     laid_out = directory.repartitionByRange(*order).sortWithinPartitions(*order)
-    laid_out.write.mode("overwrite").partitionBy("state").parquet(location)
+    (laid_out.write.mode("overwrite").option("maxRecordsPerFile", DIRECTORY_ROWS_PER_FILE)
+     .partitionBy("state").parquet(location))
 
 
 def read_directory_state(spark: SparkSession, location: str, state: str) -> DataFrame:

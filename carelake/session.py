@@ -10,11 +10,15 @@ from urllib.parse import urlparse
 from pyspark.sql import SparkSession
 
 # Settings that matter for these jobs at any scale: adaptive execution re-plans
-# joins and coalesces small shuffle partitions at run time, skew-join splitting
-# guards the state-keyed shuffles, and UTC keeps timestamps stable.
+# joins and coalesces small shuffle partitions at run time (by target size,
+# not to keep every core busy), skew-join splitting guards the state-keyed
+# shuffles, and UTC keeps timestamps stable. On a large cluster also raise
+# spark.sql.shuffle.partitions (for example to a few thousand) and let the
+# coalescing bring it down where the data is small.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
