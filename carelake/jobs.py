@@ -393,6 +393,23 @@ def unknown_taxonomy_codes_job(spark: SparkSession, input_dir: str) -> DataFrame
                                           _staged_taxonomy(spark, input_dir))
 
 
+def state_spelling_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Practice-state spellings with their rows and canonical codes."""
+    return quality.state_spelling_report(read_raw_table(spark, input_dir, PROVIDERS),
+                                         read_raw_table(spark, input_dir, COUNTIES))
+
+
+# Start of the next release: provider rows updated at or after this instant
+# belong to it, not to the current snapshot.
+NEXT_RELEASE_START = dt.datetime(2025, 3, 10, tzinfo=dt.timezone.utc)
+
+
+def latest_provider_records_job(spark: SparkSession, input_dir: str,
+                                cutoff=NEXT_RELEASE_START) -> DataFrame:
+    """One row per npi: its latest version within the release."""
+    return cleaning.latest_provider_records(read_raw_table(spark, input_dir, PROVIDERS), cutoff)
+
+
 # ---------------------------------------------------------------- reports
 
 def _directory_unsorted(spark, input_dir) -> DataFrame:

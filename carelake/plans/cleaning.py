@@ -96,3 +96,32 @@ def cleaning_audit(spark, providers_raw: DataFrame, zip_county_raw: DataFrame,
         rows.append((dataset, "before", r["rows_before"], r["columns_before"]))
         rows.append((dataset, "after", r["rows_after"], r["columns_after"]))
     return spark.createDataFrame(rows, "dataset string, stage string, row_count bigint, column_count int")
+
+
+def latest_provider_records(raw: DataFrame, cutoff=None) -> DataFrame:
+    """The current registry snapshot: one row per npi, its latest version.
+
+    Release files repeat an npi when a record changed (a later
+    ``last_update_date``) and sometimes carry exact copies. Rows without an
+    npi are dropped; with ``cutoff`` (a UTC timestamp), rows updated at or
+    after it belong to the next release and are left out, while rows without
+    an update date stay. The winner has the latest update date (NULL last);
+    the remaining columns break ties, so the choice never depends on file
+    order. ``versions`` counts the npi's rows that were considered.
+
+    The choice is a ``max`` over an ordering struct: a partial aggregation
+    keyed by npi, so no npi's rows are sorted together in one task.
+    """
+    from carelake.functions import load_timestamp
+
+    rows = raw.filter(F.col("npi").isNotNull())
+    if cutoff is not None:
+        updated = F.col("last_update_date")
+        rows = rows.filter(updated.isNull() | (updated < load_timestamp(cutoff)))
+    others = [c for c in raw.columns if c not in ("npi", "last_update_date")]
+    order = F.struct(F.col("last_update_date").alias("last_update_date"),
+                     *[F.col(c).alias(c) for c in others])
+    best = rows.groupBy("npi").agg(F.max(order).alias("_best"),
+                                   F.count(F.lit(1)).alias("versions"))
+    return best.select("npi", *[F.col(f"_best.{c}").alias(c) for c in raw.columns if c != "npi"],
+                       "versions").select(*raw.columns, "versions")

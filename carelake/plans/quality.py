@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators.checks import check_relationship, check_unique
-from carelake.operators.joins import bounded_broadcast
+from carelake.operators.joins import bounded_broadcast, bounded_broadcasts
 from carelake.plans.marts import as_rollup
 
 # The mart tests: not-null columns per mart, then the other checks.
@@ -136,3 +136,42 @@ def unknown_taxonomy_codes(providers: DataFrame, taxonomy: DataFrame) -> DataFra
                .join(bounded_broadcast(known), "taxonomy_code", "left_anti"))
     return unknown.groupBy("taxonomy_code").agg(
         F.sum("rows").alias("provider_rows"), F.count_distinct("state").alias("states"))
+
+
+def state_spelling_report(providers_raw: DataFrame, counties: DataFrame) -> DataFrame:
+    """Every practice-state spelling in the provider release, with its rows and
+    the canonical state code it stands for.
+
+    Codes and full names are learned from the county list (its ``state`` and
+    ``state_name`` columns), not from a fixed table. ``issue`` is 'ok' for a
+    known code as written, 'case_or_blanks' when only case or edge blanks
+    differ, 'full_name' for a state name, 'unknown' when nothing matches (for
+    example military or placeholder codes), and 'missing' for NULL.
+    Spellings are counted with a partial aggregation before the small,
+    size-checked lookups are joined.
+    """
+    codes = (counties.filter(F.col("state").isNotNull())
+             .select(F.col("state").alias("_code")).distinct())
+    names = (counties.filter(F.col("state").isNotNull() & F.col("state_name").isNotNull())
+             .groupBy(F.upper(F.trim(F.col("state_name"))).alias("_name"))
+             .agg(F.min("state").alias("_name_code")))
+    spellings = (providers_raw.groupBy("practice_state").agg(F.count(F.lit(1)).alias("rows"))
+                 .withColumn("_clean", F.upper(F.trim(F.col("practice_state")))))
+    exact_codes, clean_codes, named = bounded_broadcasts(
+        codes.select(F.col("_code").alias("practice_state"), F.lit(True).alias("_exact")),
+        codes.select(F.col("_code").alias("_clean"), F.lit(True).alias("_clean_ok")),
+        names.select(F.col("_name").alias("_clean"), "_name_code"))
+    joined = (spellings.join(exact_codes, "practice_state", "left")
+              .join(clean_codes, "_clean", "left")
+              .join(named, "_clean", "left"))
+    s = F.col("practice_state")
+    issue = (F.when(s.isNull(), F.lit("missing"))
+             .when(F.col("_exact").isNotNull(), F.lit("ok"))
+             .when(F.col("_clean_ok").isNotNull(), F.lit("case_or_blanks"))
+             .when(F.col("_name_code").isNotNull(), F.lit("full_name"))
+             .otherwise(F.lit("unknown")))
+    canonical = (F.when(F.col("_exact").isNotNull(), s)
+                 .when(F.col("_clean_ok").isNotNull(), F.col("_clean"))
+                 .otherwise(F.col("_name_code")))
+    return joined.select("practice_state", "rows", canonical.alias("canonical_state"),
+                         issue.alias("issue"))
