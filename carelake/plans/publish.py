@@ -35,7 +35,10 @@ def write_directory(directory: DataFrame, location: str) -> None:
     and each task writes to few state folders, already sorted by name.
     """
     order = marts.directory_order()
-    laid_out = directory.repartitionByRange(*order).sortWithinPartitions(*order)
+    # An explicit count keeps adaptive execution from merging the ranges into
+    # a few tasks that would each have to write many state folders in turn.
+    parts = int(directory.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    laid_out = directory.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     (laid_out.write.mode("overwrite").option("maxRecordsPerFile", DIRECTORY_ROWS_PER_FILE)
      .partitionBy("state").parquet(location))
 
