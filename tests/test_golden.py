@@ -121,3 +121,17 @@ def test_cbsa_coverage_keeps_an_empty_side(spark):
                                      "fipscounty string, countyname_fips string, state string, "
                                      "state_name string, cbsa_code string")
     assert rows(reports.cbsa_coverage(counties)) == normalized([(True, 1), (False, 0)])
+
+
+def test_marts_do_not_depend_on_input_partitioning(spark, sf_small):
+    from carelake.sources.tables import read_raw_table
+
+    raw = read_raw_table(spark, sf_small, "npi_records")
+    crosswalk = staging.stage_zip_county(read_raw_table(spark, sf_small, "zip_county_crosswalk"))
+    results = []
+    for parts in (1, 7):
+        p = staging.stage_providers(raw.repartition(parts), AS_OF)
+        results.append((rows(marts.providers_by_state(p)),
+                        rows(marts.providers_by_county(p, crosswalk)),
+                        rows(marts.provider_summary(p, AS_OF))))
+    assert results[0] == results[1]
