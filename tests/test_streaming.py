@@ -45,3 +45,36 @@ def test_by_state_stream_matches_batch_mart(spark, scratch):
     streams.maintain_providers_by_state(spark, landing, state, ckpt, whole.schema)
     got = streams.read_providers_by_state(spark, state)
     assert spark_rows(got) == spark_rows(marts.providers_by_state(staging.stage_providers(whole)))
+
+
+def _forget_last_commit(checkpoint):
+    """Simulate a crash after a batch ran but before its commit was recorded."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    return os.path.join(commits, last)
+
+
+def test_replayed_batches_count_once(spark, scratch):
+    whole, parts = arrivals(spark)
+    landing = os.path.join(scratch, "landing")
+    for part in parts:
+        part.repartition(2).write.mode("append").parquet(landing)
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    streams.stage_provider_stream(spark, landing, table, ckpt, whole.schema, AS_OF, files_per_batch=2)
+    forgotten = _forget_last_commit(ckpt)
+    streams.stage_provider_stream(spark, landing, table, ckpt, whole.schema, AS_OF, files_per_batch=2)
+    assert os.path.exists(forgotten)  # the batch ran again and was committed
+    assert spark_rows(streams.read_staged_table(spark, table)) == spark_rows(
+        staging.stage_providers(whole, AS_OF))
+
+    state, ckpt2 = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt2")
+    streams.maintain_providers_by_state(spark, landing, state, ckpt2, whole.schema, files_per_batch=2)
+    forgotten = _forget_last_commit(ckpt2)
+    streams.maintain_providers_by_state(spark, landing, state, ckpt2, whole.schema, files_per_batch=2)
+    assert os.path.exists(forgotten)
+    assert spark_rows(streams.read_providers_by_state(spark, state)) == spark_rows(
+        marts.providers_by_state(staging.stage_providers(whole)))
