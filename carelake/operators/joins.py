@@ -2,9 +2,9 @@
 
 Lookups (specialty codes, crosswalk, counties) do not grow with the provider
 release, so broadcasting them avoids shuffling provider rows. The size is
-checked, not assumed: a lookup is broadcast only when its row count is within
-``max_rows``; beyond that the join is left to a shuffle join (and adaptive
-execution).
+checked, not assumed: a lookup is broadcast only when its measured rows and
+bytes are within bounds; beyond that the join is left to a shuffle join (and
+adaptive execution).
 """
 
 from __future__ import annotations
@@ -13,37 +13,52 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest lookup, in rows, that is broadcast to every executor. The lookups
-# here carry a handful of short text columns, so this stays well under the
-# broadcast limits while covering every reference table of the registry.
+# Largest lookup broadcast to every executor: at most this many rows and this
+# many bytes of column data (text by its UTF-8 length, other values by a fixed
+# width). Both are measured, in one small job, on exactly the columns joined.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+_FIXED_WIDTH = 16
 
 
-def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``lookup`` for broadcast when it has at most ``max_rows`` rows.
+def _row_bytes(lookup: DataFrame):
+    sizes = [F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0))
+             if isinstance(f.dataType, (T.StringType, T.BinaryType)) else F.lit(_FIXED_WIDTH)
+             for f in lookup.schema.fields]
+    total = F.lit(_FIXED_WIDTH)
+    for size in sizes:
+        total = total + size
+    return total
 
-    The count runs one small job over the lookup only; a larger lookup is
-    returned unmarked so the planner picks a shuffle join.
-    """
-    if max_rows <= 0:
-        return lookup
-    n = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
 
+def bounded_broadcasts(*lookups: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> list[DataFrame]:
+    """Measure several lookups in one small Spark job and mark for broadcast
+    each that has at most ``max_rows`` rows and ``max_bytes`` bytes; the others
+    are returned unmarked, so the planner joins them with a shuffle join.
 
-def bounded_broadcasts(*lookups: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
-    """Check several lookups in one small Spark job and mark each that has at
-    most ``max_rows`` rows for broadcast (the others are returned unmarked)."""
+    ``max_rows <= 0`` skips the check and returns the lookups as they are
+    (for lookups an earlier call already measured and marked).
+    """
     if max_rows <= 0 or not lookups:
         return list(lookups)
-    counts = [lk.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"))
-              .select(F.lit(i).alias("i"), "n") for i, lk in enumerate(lookups)]
-    union = counts[0]
-    for c in counts[1:]:
-        union = union.unionByName(c)
-    sizes = {r["i"]: r["n"] for r in union.collect()}
-    return [F.broadcast(lk) if sizes[i] <= max_rows else lk for i, lk in enumerate(lookups)]
+    measures = [lk.limit(max_rows + 1)
+                .agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(lk)).alias("bytes"))
+                .select(F.lit(i).alias("i"), "n", "bytes") for i, lk in enumerate(lookups)]
+    union = measures[0]
+    for m in measures[1:]:
+        union = union.unionByName(m)
+    sizes = {r["i"]: (r["n"], r["bytes"] or 0) for r in union.collect()}
+    return [F.broadcast(lk) if sizes[i][0] <= max_rows and sizes[i][1] <= max_bytes else lk
+            for i, lk in enumerate(lookups)]
+
+
+def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """:func:`bounded_broadcasts` for a single lookup."""
+    return bounded_broadcasts(lookup, max_rows=max_rows, max_bytes=max_bytes)[0]
 
 
 def lookup_join(fact: DataFrame, lookup: DataFrame, key: str | Sequence[str],

@@ -156,3 +156,22 @@ def test_sort_rows_splits_equal_keys(spark):
     sizes = [r[1] for r in out.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) <= 400
     assert sorted(r["position"] for r in out.collect()) == list(range(1, 1201))
+
+
+def test_bounded_broadcast_checks_rows_and_bytes(spark):
+    from carelake.operators.joins import bounded_broadcasts
+    from tests.compare import plan_text
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = spark.range(1000).withColumn("k", F.col("id") % 10)
+        small = spark.createDataFrame([(i, "x" * 10) for i in range(10)], "k bigint, v string")
+        wide = spark.createDataFrame([(i, "x" * 5000) for i in range(10)], "k bigint, v string")
+        ok, too_wide, too_many = bounded_broadcasts(small, wide, small, max_rows=100, max_bytes=10_000)
+        assert "BroadcastHashJoin" in plan_text(fact.join(ok, "k"))
+        assert "BroadcastHashJoin" not in plan_text(fact.join(too_wide, "k"))
+        (too_many,) = bounded_broadcasts(small, max_rows=5)
+        assert "BroadcastHashJoin" not in plan_text(fact.join(too_many, "k"))
+        assert fact.join(too_many, "k").count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
