@@ -114,6 +114,13 @@ def describe_table(df: DataFrame, columns: Sequence[str] | None = None,
     return moments.join(quartiles, "column_name", "left").select(*DESCRIBE_COLUMNS)
 
 
+def _as_text(c: Column, dtype: T.DataType) -> Column:
+    """A value as text; timestamps as their UTC wall clock whatever the session zone."""
+    if isinstance(dtype, T.TimestampType):
+        return F.to_utc_timestamp(c, F.current_timezone()).cast("string")
+    return c.cast("string")
+
+
 SUMMARY_COLUMNS = ("column_name", "column_type", "min", "max", "distinct_count", "avg", "std",
                    "q25", "q50", "q75", "count", "null_percentage")
 
@@ -136,7 +143,8 @@ def summarize_table(df: DataFrame, exact: bool = False) -> DataFrame:
     measures = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = column_ref(f.name)
-        measures += [F.min(c).cast("string").alias(f"_min{i}"), F.max(c).cast("string").alias(f"_max{i}"),
+        measures += [_as_text(F.min(c), f.dataType).alias(f"_min{i}"),
+                     _as_text(F.max(c), f.dataType).alias(f"_max{i}"),
                      F.count_if(c.isNull()).alias(f"_n{i}")]
         if f.name in numeric:
             x = as_number(c, f.dataType)
