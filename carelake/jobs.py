@@ -576,18 +576,30 @@ def directory_export_by_state_job(spark: SparkSession, input_dir: str,
                                              _sink_location(spark, "directory_by_state"), state)
 
 
+def available_jobs() -> list[str]:
+    """Names of all jobs runnable from the command line."""
+    return sorted(n[: -len("_job")] for n, v in globals().items() if n.endswith("_job") and callable(v))
+
+
 def main(argv: list[str] | None = None) -> None:
     import argparse
 
     from carelake.session import build_session
 
     parser = argparse.ArgumentParser(description="Run one carelake job and show or save its result.")
-    parser.add_argument("job", help="job name, e.g. providers_by_state")
-    parser.add_argument("input_dir", help="folder holding the raw registry tables")
+    parser.add_argument("job", help="job name, e.g. providers_by_state; 'list' prints every job")
+    parser.add_argument("input_dir", nargs="?", help="folder holding the raw registry tables")
     parser.add_argument("--master", default=None)
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--output", default=None, help="write the result as Parquet here")
     args = parser.parse_args(argv)
+    if args.job == "list":
+        for name in available_jobs():
+            doc = (globals()[f"{name}_job"].__doc__ or "").strip().splitlines()
+            print(f"{name:32s} {doc[0] if doc else ''}")
+        return
+    if not args.input_dir:
+        parser.error("input_dir is required")
     spark = build_session(args.master)
     func = globals().get(f"{args.job}_job")
     if func is None:
