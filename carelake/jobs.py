@@ -399,6 +399,11 @@ def state_spelling_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
                                          read_raw_table(spark, input_dir, COUNTIES))
 
 
+def deactivated_providers_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Deactivated provider ids per year and how many still have an active version."""
+    return quality.deactivated_providers_report(read_raw_table(spark, input_dir, PROVIDERS))
+
+
 # Start of the next release: provider rows updated at or after this instant
 # belong to it, not to the current snapshot.
 NEXT_RELEASE_START = dt.datetime(2025, 3, 10, tzinfo=dt.timezone.utc)

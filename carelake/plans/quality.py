@@ -175,3 +175,22 @@ def state_spelling_report(providers_raw: DataFrame, counties: DataFrame) -> Data
                  .otherwise(F.col("_name_code")))
     return joined.select("practice_state", "rows", canonical.alias("canonical_state"),
                          issue.alias("issue"))
+
+
+def deactivated_providers_report(providers_raw: DataFrame) -> DataFrame:
+    """Deactivated provider ids per deactivation year (UTC).
+
+    A deactivated id carries a deactivation date and usually nothing else, so
+    staging drops it silently; this report shows how many there are and how
+    many of them still have an active version (a row without a deactivation
+    date) in the same release. Rows are first reduced per npi (a partial
+    aggregation), then counted per year of the latest deactivation date.
+    """
+    per_npi = (providers_raw.filter(F.col("npi").isNotNull()).groupBy("npi")
+               .agg(F.max("deactivation_date").alias("deactivated"),
+                    F.count_if(F.col("deactivation_date").isNull()).alias("active_rows")))
+    utc_year = F.year(F.to_utc_timestamp(F.col("deactivated"), F.current_timezone()))
+    return (per_npi.filter(F.col("deactivated").isNotNull())
+            .groupBy(utc_year.alias("deactivation_year"))
+            .agg(F.count(F.lit(1)).alias("deactivated_ids"),
+                 F.count_if(F.col("active_rows") > 0).alias("with_active_version")))

@@ -38,3 +38,21 @@ def test_state_spellings(spark):
     assert got == normalized([
         ("CA", 2, "CA", "ok"), (" ca", 1, "CA", "case_or_blanks"),
         ("California ", 1, "CA", "full_name"), ("ZZ", 1, None, "unknown"), (None, 1, None, "missing")])
+
+
+def test_deactivated_ids_per_utc_year(spark):
+    rows = [
+        (1, None, dt.datetime(2020, 12, 31, 23, 30, tzinfo=UTC)),   # UTC year 2020 in any session zone
+        (1, "CA", None),                                            # an active version of id 1
+        (2, None, dt.datetime(2021, 1, 1, 0, 30, tzinfo=UTC)),
+        (3, "NY", None),
+        (None, None, dt.datetime(2021, 5, 1, tzinfo=UTC)),
+    ]
+    df = spark.createDataFrame(rows, "npi bigint, practice_state string, deactivation_date timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        got = spark_rows(quality.deactivated_providers_report(df))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == normalized([(2020, 1, 1), (2021, 1, 0)])
