@@ -404,6 +404,11 @@ def deactivated_providers_report_job(spark: SparkSession, input_dir: str) -> Dat
     return quality.deactivated_providers_report(read_raw_table(spark, input_dir, PROVIDERS))
 
 
+def primary_taxonomy_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows by the specialty slot that carries the primary flag."""
+    return quality.primary_taxonomy_report(read_raw_table(spark, input_dir, PROVIDERS))
+
+
 # Start of the next release: provider rows updated at or after this instant
 # belong to it, not to the current snapshot.
 NEXT_RELEASE_START = dt.datetime(2025, 3, 10, tzinfo=dt.timezone.utc)

@@ -194,3 +194,28 @@ def deactivated_providers_report(providers_raw: DataFrame) -> DataFrame:
             .groupBy(utc_year.alias("deactivation_year"))
             .agg(F.count(F.lit(1)).alias("deactivated_ids"),
                  F.count_if(F.col("active_rows") > 0).alias("with_active_version")))
+
+
+def primary_taxonomy_report(providers_raw: DataFrame) -> DataFrame:
+    """Which of the three specialty slots carries the primary flag ('Y').
+
+    The marts read slot 1 as the provider's specialty. For each slot holding
+    the first 'Y' flag (1, 2 or 3; NULL when no slot is flagged) this reports
+    the rows, the distinct provider ids, and the rows whose flagged code
+    differs from the slot-1 code, i.e. where the marts show a specialty that is
+    not the provider's primary one. Distinct ids are counted with a shuffle on
+    (slot, id), so the dominant slot is spread over many tasks.
+    """
+    def flagged(i: int):
+        return F.col(f"taxonomy_switch_{i}") == "Y"
+
+    slot = (F.when(flagged(1), F.lit(1)).when(flagged(2), F.lit(2))
+            .when(flagged(3), F.lit(3)).cast("int"))
+    primary_code = (F.when(flagged(1), F.col("taxonomy_code_1"))
+                    .when(flagged(2), F.col("taxonomy_code_2"))
+                    .when(flagged(3), F.col("taxonomy_code_3")))
+    differs = primary_code.isNotNull() & ~primary_code.eqNullSafe(F.col("taxonomy_code_1"))
+    return providers_raw.groupBy(slot.alias("primary_slot")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("npi").alias("distinct_providers"),
+        F.count_if(differs).alias("specialty_differs"))

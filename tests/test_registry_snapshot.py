@@ -56,3 +56,18 @@ def test_deactivated_ids_per_utc_year(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == normalized([(2020, 1, 1), (2021, 1, 0)])
+
+
+def test_primary_taxonomy_slots(spark):
+    cols = ("npi bigint, taxonomy_code_1 string, taxonomy_switch_1 string, taxonomy_code_2 string, "
+            "taxonomy_switch_2 string, taxonomy_code_3 string, taxonomy_switch_3 string")
+    rows = [
+        (1, "A", "Y", None, None, None, None),
+        (1, "A", "Y", "B", "N", None, None),
+        (2, "A", "N", "B", "Y", None, None),      # primary on slot 2, marts show A
+        (3, "C", "N", "C", "Y", None, None),      # primary on slot 2, same code
+        (4, None, None, "D", "N", "E", "Y"),
+        (5, "F", None, None, None, None, None),   # nothing flagged
+    ]
+    got = spark_rows(quality.primary_taxonomy_report(spark.createDataFrame(rows, cols)))
+    assert got == normalized([(1, 2, 1, 0), (2, 2, 2, 1), (3, 1, 1, 1), (None, 1, 1, 0)])
