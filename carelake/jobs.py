@@ -441,8 +441,13 @@ def providers_in_state_job(spark: SparkSession, input_dir: str, state: str = "CA
 
 
 def top_specialties_job(spark: SparkSession, input_dir: str, k: int = 15) -> DataFrame:
-    """The ``k`` specialty classifications with the most directory rows."""
-    return reports.top_specialties(_directory_unsorted(spark, input_dir), k)
+    """The ``k`` specialty classifications with the most directory rows, counted
+    on the directory at rollup grain rather than on every provider row."""
+    directory = marts.directory_rollup(_staged_providers(spark, input_dir),
+                                       _staged_taxonomy(spark, input_dir),
+                                       _staged_zip_county(spark, input_dir),
+                                       _staged_census(spark, input_dir))
+    return reports.top_specialties(directory, k)
 
 
 def counties_per_state_job(spark: SparkSession, input_dir: str, k: int = 15) -> DataFrame:

@@ -181,3 +181,28 @@ def provider_directory(providers: DataFrame, taxonomy: DataFrame, zip_county: Da
     named = with_county.join(names, "county_fips", "left")
     out = named.select(*DIRECTORY_COLUMNS)
     return out.orderBy(*directory_order()) if sort else out
+
+
+def directory_rollup(providers: DataFrame, taxonomy: DataFrame, zip_county: DataFrame,
+                     census: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The provider directory at rollup grain: the same lookup joins as
+    :func:`provider_directory`, applied to (state, ZIP, code, type) combinations,
+    with ``rows`` = the directory rows each combination stands for.
+
+    Reports that only count directory rows per specialty, county or state can
+    read this instead of joining every provider row: summing ``rows`` gives
+    exactly the directory's row counts, repeated lookup keys included.
+    """
+    specialty = taxonomy.select(
+        "taxonomy_code",
+        F.col("classification").alias("specialty_classification"),
+        F.col("display_name").alias("specialty_name"))
+    specialty, counties, names = bounded_broadcasts(
+        specialty, zip_county.select("zip_code", "county_fips"),
+        census.select("county_fips", "county_name", "state_name"), max_rows=max_rows)
+    rolled = as_rollup(providers)
+    joined = (rolled.join(specialty, "taxonomy_code", "left")
+              .join(counties, "zip_code", "left")
+              .join(names, "county_fips", "left"))
+    return joined.select("state", "zip_code", "provider_type", "specialty_classification",
+                         "specialty_name", "county_fips", "county_name", "state_name", "rows")

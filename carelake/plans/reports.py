@@ -27,10 +27,16 @@ def providers_in_state(directory: DataFrame, state: str = "CA", n: int = 20) ->
 
 
 def top_specialties(directory: DataFrame, k: int = 15) -> DataFrame:
-    """The ``k`` classifications with the most directory rows across all states."""
+    """The ``k`` classifications with the most directory rows across all states.
+
+    ``directory`` is the provider directory, or its rollup from
+    :func:`carelake.plans.marts.directory_rollup` (whose ``rows`` column
+    weights each line).
+    """
+    weight = F.col("rows") if "rows" in directory.columns else F.lit(1)
     counts = (directory.filter(F.col("specialty_classification").isNotNull())
               .groupBy("specialty_classification")
-              .agg(F.count(F.lit(1)).alias("provider_count")))
+              .agg(F.sum(weight).cast("long").alias("provider_count")))
     return top_k(counts, [F.desc("provider_count"), F.asc("specialty_classification")], k)
 
 

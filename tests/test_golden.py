@@ -135,3 +135,12 @@ def test_marts_do_not_depend_on_input_partitioning(spark, sf_small):
                         rows(marts.providers_by_county(p, crosswalk)),
                         rows(marts.provider_summary(p, AS_OF))))
     assert results[0] == results[1]
+
+
+def test_directory_rollup_weights_match_directory_rows(spark, staged):
+    _, s = staged
+    doubled_census = s["c"].unionByName(s["c"].filter("county_fips = '25017'"))
+    direct = marts.provider_directory(s["p"], s["t"], s["z"], doubled_census, sort=False)
+    rolled = marts.directory_rollup(s["p"], s["t"], s["z"], doubled_census)
+    assert rows(reports.top_specialties(direct)) == rows(reports.top_specialties(rolled))
+    assert rolled.agg({"rows": "sum"}).first()[0] == direct.count()
