@@ -64,3 +64,18 @@ def test_catalog_inventory_lists_published_marts(spark, scratch):
     got = {r["dataset"].split(".")[-1]: r for r in catalog_inventory(spark).collect()}
     assert got["mart_provider_directory"]["row_count"] == 8
     assert got["mart_providers_by_state"]["status"] == "ok"
+
+
+def test_rerun_after_an_interrupted_build_leaves_one_copy(spark, scratch):
+    raw = raw_tables(spark)
+    loc = os.path.join(scratch, "marts")
+    expected = dict(spark_rows(publish.publish_marts(spark, raw, loc, AS_OF)))
+    # Leftovers of a build that stopped midway: extra rows in two stored marts.
+    by_state = os.path.join(loc, "marts", "mart_providers_by_state")
+    spark.read.parquet(by_state).write.mode("append").parquet(by_state)
+    directory = os.path.join(loc, "marts", "mart_provider_directory")
+    spark.read.parquet(directory).limit(3).write.mode("append").partitionBy("state").parquet(directory)
+    assert spark.read.parquet(by_state).count() == 2 * expected["mart_providers_by_state"]
+    again = dict(spark_rows(publish.publish_marts(spark, raw, loc, AS_OF)))
+    assert again == expected
+    assert spark.read.parquet(directory).count() == expected["mart_provider_directory"]
