@@ -28,8 +28,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Words remembered per Python worker, so that frequent words are merged once.
-# The store is emptied when full; that changes speed, never results.
-CACHED_WORDS = 1_000_000
+# When the store is full, words of more than two tokens, which are rare ones,
+# are forgotten; that changes speed, never results.
+CACHED_WORDS = 300_000
 
 # How vocabularies with word ends split text, as their files state it, and the
 # same rule for the standard library's faster engine. The two agree on all
@@ -142,7 +143,8 @@ class Tokenizer:
                 known[word] = np.array(self.merge_word(word), "<u4").tobytes()
             out.extend(map(known.__getitem__, words))
             if len(known) > CACHED_WORDS:
-                known.clear()
+                short = {w: ids for w, ids in known.items() if len(ids) <= 8}
+                self.words = known = short if len(short) < CACHED_WORDS // 2 else {}
         return b"".join(out)
 
     def decode(self, ids: bytes | None) -> str:
@@ -187,7 +189,15 @@ class BytePairCodec:
             for ids in batches:
                 yield pa.array((tokenizer.decode(i.as_py()) for i in ids), pa.string())
 
-        self._encode, self._decode = encode, decode
+        @F.arrow_udf("ids binary, decoded string")
+        def recode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tokenizer = _tokenizer(shared)
+            for texts in batches:
+                ids = pa.array((tokenizer.encode(t.as_py()) for t in texts), pa.binary())
+                decoded = pa.array((tokenizer.decode(i.as_py()) for i in ids), pa.string())
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        self._encode, self._decode, self._recode = encode, decode, recode
 
     def token_ids(self, text: Column) -> Column:
         """Packed ids (binary, four little-endian bytes each) of a text column."""
@@ -197,6 +207,11 @@ class BytePairCodec:
         """The text that packed ids stand for."""
         return self._decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """Struct of the packed ``ids`` and the text ``decoded`` from them, made
+        in one pass."""
+        return self._recode(text)
+
 
 def token_count(ids: Column) -> Column:
     """Number of tokens in packed ids."""

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, decontamination
+from carelake.llm import bpe, decontamination, jaccard
 from carelake.sources.tables import read_raw_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -40,7 +40,13 @@ def token_digest_job(spark: SparkSession, input_dir: str, tokenizer: str | None
     they decode to, so that a stored encoding can be checked against its source."""
     codec = bpe.BytePairCodec(spark, tokenizer or tokenizer_path())
     docs = read_raw_table(spark, input_dir, "documents")
-    return (docs.select("doc_id", codec.token_ids(F.col("text")).alias("ids"))
-            .select("doc_id", "ids", codec.decoded_text(F.col("ids")).alias("decoded"))
+    return (docs.select("doc_id", codec.round_trip(F.col("text")).alias("coded")).select("doc_id", "coded.*")
             .select("doc_id", bpe.token_count(F.col("ids")).alias("n_tokens"),
                     F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def similar_documents_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Components of documents that share 85 % of their four-word shingles."""
+    docs = read_raw_table(spark, input_dir, "documents")
+    return (jaccard.similar_documents(docs, size=4, percent=85)
+            .select("doc_id", "n_shingles", "component_id"))

@@ -24,6 +24,7 @@ def test_codec_equals_the_tokenizers_library(spark, path):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id int, text string")
     rows = (docs.withColumn("ids", codec.token_ids(F.col("text")))
             .withColumn("decoded", codec.decoded_text(F.col("ids")))
+            .withColumn("both", codec.round_trip(F.col("text")))
             .withColumn("n", bpe.token_count(F.col("ids"))).collect())
     library = tokenizers.Tokenizer.from_file(path)
     assert len(rows) == len(TEXTS)
@@ -31,6 +32,7 @@ def test_codec_equals_the_tokenizers_library(spark, path):
         ids = library.encode(row["text"] or "", add_special_tokens=False).ids
         assert np.frombuffer(row["ids"], "<u4").tolist() == ids
         assert row["n"] == len(ids)
+        assert tuple(row["both"]) == (row["ids"], row["decoded"])
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
