@@ -14,7 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, decontamination, jaccard
+from carelake.llm import bpe, decontamination, html, jaccard, language, toxicity, warc
+from carelake.session import work_location
 from carelake.sources.tables import read_raw_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -25,6 +26,11 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def fold(folds: int, id_col: str = "doc_id"):
+    """Which of ``folds`` parts a document belongs to, by a checksum of its id."""
+    return F.crc32(F.col(id_col).cast("string")) % folds
+
+
 def decontamination_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much of each document repeats benchmark passages, and of which items."""
     docs = read_raw_table(spark, input_dir, "documents").select("doc_id", "text")
@@ -50,3 +56,41 @@ def similar_documents_job(spark: SparkSession, input_dir: str) -> DataFrame:
     docs = read_raw_table(spark, input_dir, "documents")
     return (jaccard.similar_documents(docs, size=4, percent=85)
             .select("doc_id", "n_shingles", "component_id"))
+
+
+def language_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The predicted language of every document. A fifth of the documents is
+    held out of what the model learns from."""
+    docs = read_raw_table(spark, input_dir, "documents").select("doc_id", "text", "lang")
+    model = language.fit(docs.where(fold(5) != 0))
+    return (docs.select("doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"),
+                        language.language(docs, model).alias("found"))
+            .select("doc_id", "held_out", "found.*"))
+
+
+def toxicity_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The toxicity score of every document. The labels of a fifth of the
+    documents are held out of what the model learns from."""
+    docs = read_raw_table(spark, input_dir, "documents").select("doc_id", "text")
+    labels = read_raw_table(spark, input_dir, "labels")
+    model = toxicity.fit(docs, labels.where(fold(5) != 0))
+    return (docs.select("doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"),
+                        toxicity.toxicity(docs, model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def archive_pages_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Store all pages as web archives with one gzip member per record, and
+    return the index that is read from them. The files stay under the session's
+    checkpoint folder."""
+    root = work_location(spark, "page-archives", fresh=True)
+    warc.write_archives(read_raw_table(spark, input_dir, "pages"), f"{root}/raw")
+    warc.normalise_archives(spark, f"{root}/raw", f"{root}/archives")
+    return warc.index_archives(spark, f"{root}/archives", f"{root}/index").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file", "offset", "length")
+
+
+def page_text_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = html.main_text(read_raw_table(spark, input_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -56,7 +56,7 @@ def test_no_documents(spark):
 
 
 def test_one_document_of_each_group_stays(spark):
-    docs = made_up_documents() + [(900, "solo text here"), (900, "solo text here")]
+    docs = made_up_documents()[:-1] + [(900, "solo text here"), (900, "solo text here")]
     table = spark.createDataFrame(docs, "doc_id bigint, text string").selectExpr("*", "'x' AS set_id", "1 AS component")
     kept = jaccard.without_near_copies(table)
     assert kept.columns == table.columns
