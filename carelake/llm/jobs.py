@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, decontamination, html, jaccard, language, toxicity, warc
+from carelake.llm import bpe, decontamination, embeddings, html, jaccard, language, quality, toxicity, warc
 from carelake.session import work_location
 from carelake.sources.tables import read_raw_table
 
@@ -94,3 +94,22 @@ def page_text_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = html.main_text(read_raw_table(spark, input_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_embeddings_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Embeddings of equal labels that point almost the same way, in groups."""
+    return embeddings.near_duplicates(read_raw_table(spark, input_dir, "embeddings"))
+
+
+def quality_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The expected grade of every document and its chance of the best one.
+    Documents are rated 0 for poor text, 1 for good but toxic text and 2 for good
+    text; the ratings of a fifth of them are held out."""
+    docs = read_raw_table(spark, input_dir, "documents").select("doc_id", "text")
+    labels = read_raw_table(spark, input_dir, "labels")
+    ratings = labels.select("doc_id", (F.col("quality") * (2 - F.col("toxic"))).alias("grade"))
+    model = quality.fit(docs, ratings.where(fold(5) != 0), 3)
+    return (docs.select("doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"),
+                        quality.grade_chances(docs, model).alias("chances"))
+            .select("doc_id", "held_out", F.expr("chances[0] + chances[1]").alias("expected_grade"),
+                    F.expr("chances[0]").alias("acceptable"), F.expr("chances[1]").alias("best")))
