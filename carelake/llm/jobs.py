@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, decontamination, embeddings, html, jaccard, language, quality, toxicity, warc
+from carelake.llm import bpe, decontamination, embeddings, html, jaccard, language, language_model, quality, toxicity, warc
 from carelake.session import work_location
 from carelake.sources.tables import read_raw_table
 
@@ -113,3 +113,11 @@ def quality_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
                         quality.grade_chances(docs, model).alias("chances"))
             .select("doc_id", "held_out", F.expr("chances[0] + chances[1]").alias("expected_grade"),
                     F.expr("chances[0]").alias("acceptable"), F.expr("chances[1]").alias("best")))
+
+
+def language_model_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How probable every document is to a language model and to a unigram
+    baseline. A seventh of the documents is held out of what they learn from."""
+    docs = read_raw_table(spark, input_dir, "documents").select("doc_id", "text")
+    marked = docs.select("doc_id", F.coalesce(fold(7) == 2, F.lit(False)).alias("held_out"), "text")
+    return language_model.score_texts(marked, docs.where(fold(7) != 2))
