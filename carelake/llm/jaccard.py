@@ -6,14 +6,15 @@ which only entries that can reach the threshold are ever made:
 
 * Documents with equal sets are one row of the matrix.
 * Each row keeps its rarest shingles only. A set of ``n`` shingles must share
-  at least ``ceil(t * n)`` of them with any similar set, so leaving out
-  ``ceil(t * n) - k`` of the most frequent ones leaves ``k`` shared ones.
-* Products add up to overlap counts per pair; pairs with fewer than the ``k``
-  that their sizes ask for are discarded, and the whole sets decide the rest.
+  at least ``ceil(t * n)`` of them with any similar set, so when one less than
+  that, the most frequent ones, are left out, a shared one is still kept.
+* Products add up to overlap counts per pair. What two sets share is at most
+  that count and what either has left out; pairs for which this is too little
+  for their sizes are discarded, and the whole sets decide the rest.
 * Large groups of near copies would fill the product with pairs that say
-  nothing new. So each row is first compared with one chosen row of its
-  columns, twice, and the full product leaves out pairs within what those
-  links have already joined. No link between different components is lost.
+  nothing new. So each row is first compared with one row of its columns that
+  has most in common with others, and the full product leaves out pairs within
+  what those links have joined. No link between different components is lost.
 
 Defined results: a NULL, empty or blank text has an empty set and is alone in
 its component. A text with fewer words than a shingle is one shingle. Repeated
@@ -69,12 +70,12 @@ def shingle_set(text: Column, size: int = SHINGLE_WORDS) -> Column:
 
 def _frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of the most frequent shingles, and their counts. Shingles
-    met once or twice among thousands of documents are not counted."""
+    met only once among thousands of documents are not counted."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(held: list[np.ndarray]) -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([values[counts > 2].view(np.int64), counts[counts > 2]], ["shingle", "n"])
+            return pa.RecordBatch.from_arrays([values[counts > 1].view(np.int64), counts[counts > 1]], ["shingle", "n"])
 
         for batch in batches:
             held, total = [np.empty(0, np.uint64)], 0
@@ -94,53 +95,54 @@ def _frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndar
     return hashes[order], table.column("n").to_numpy()[order]
 
 
-def _required(n: int, percent: int) -> int:
-    """Shared shingles that a set of ``n`` must have kept with any similar set."""
-    return min(1 + n // 50, -(-percent * n // 100))
+def _left_out(n, percent: int):
+    """Shingles of a set of ``n`` that the matrix does not keep."""
+    return (percent * n + 99) // 100 - 1
 
 
-def _rarest_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Rows ``(shingle, set_id, n, k)`` of the incidence matrix that are kept."""
-    shared = texts.sparkSession.sparkContext.broadcast(_frequent_shingles(texts, size))
+def _rarest_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Rows ``(id, n_shingles, set_id, kept)``: the rows of the incidence matrix.
+    Of equal sets that are met together only the first has its shingles."""
+    shared = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(docs.select("text"), size))
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("n_shingles bigint, set_id bigint, kept array<bigint>")
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, known_counts = shared.value
-        for batch in batches:
-            kept, ids, sizes, seen = [np.empty(0, np.uint64)], [], [], set()
-            for shingles in _sets(batch.column(0), size):
+        for texts in batches:
+            sizes, ids, kept, seen = [], [], [], set()
+            for shingles in _sets(texts, size):
                 n, set_id = len(shingles), _set_id(shingles)
-                if not n or set_id in seen:
+                sizes.append(n)
+                ids.append(set_id)
+                if set_id in seen or not n:
+                    kept.append(None)
                     continue
                 seen.add(set_id)
-                counts = np.zeros(n, np.int64)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
                     counts = np.where(known[at] == shingles, known_counts[at], 0)
-                length = n - -(-percent * n // 100) + _required(n, percent)
-                kept.append(shingles[np.lexsort((shingles, counts))[:length]])
-                ids.append(set_id)
-                sizes.append(n)
-            lengths = [len(k) for k in kept[1:]]
-            needed = [_required(n, percent) for n in sizes]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(kept).view(np.int64)), pa.array(np.repeat(np.array(ids, np.int64), lengths)),
-                 pa.array(np.repeat(np.array(sizes, np.int32), lengths)),
-                 pa.array(np.repeat(np.array(needed, np.int32), lengths))], ["shingle", "set_id", "n", "k"])
+                    shingles = shingles[np.argsort(counts, kind="stable")]
+                kept.append(shingles[:n - _left_out(n, percent)].view(np.int64))
+            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                                              pa.array(kept, pa.list_(pa.int64()))], ["n_shingles", "set_id", "kept"])
+
+    return docs.select("id", describe("text").alias("s")).select("id", "s.*")
 
-    return texts.mapInArrow(keep, "shingle bigint, set_id bigint, n int, k int")
 
+def _similar(size: int, percent: int):
+    """Whether two texts have the given sets and these are similar."""
 
-def _similar(first: Column, second: Column, size: int, percent: int) -> Column:
     @F.arrow_udf("boolean")
-    def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for pair in batches:
+    def compare(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for first, first_id, second, second_id in batches:
             found = []
-            for a, b in zip(*(_sets(texts, size) for texts in pair)):
+            for a, a_id, b, b_id in zip(_sets(first, size), first_id.to_pylist(), _sets(second, size), second_id.to_pylist()):
                 common = len(np.intersect1d(a, b, assume_unique=True))
-                found.append(100 * common >= percent * (len(a) + len(b) - common))
+                found.append(100 * common >= percent * (len(a) + len(b) - common)
+                             and _set_id(a) == a_id and _set_id(b) == b_id)
             yield pa.array(found, pa.bool_())
 
-    return compare(first, second)
+    return compare
 
 
 class _Join:
@@ -149,13 +151,15 @@ class _Join:
     def __init__(self, docs: DataFrame, size: int, percent: int):
         self.docs, self.size, self.percent = docs, size, percent
         self.scratch = Scratch(docs.sparkSession, "shingle-join")
-        self.sets = self.scratch.keep(docs.select("id", shingle_set(F.col("text"), size).alias("s"))
-                                      .select("id", "s.*"), "sets")
-        kept = self.scratch.keep(_rarest_shingles(docs.select("text"), size, percent), "kept")
-        shared = (kept.groupBy("shingle").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi"))
+        self.sets = self.scratch.keep(_rarest_shingles(docs, size, percent), "sets")
+        cells = self.sets.select(F.explode("kept").alias("shingle"), "set_id", F.col("n_shingles").alias("n"))
+        shared = (cells.groupBy("shingle").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi"))
                   .where("lo < hi").select("shingle"))
-        self.matrix = self.scratch.keep(kept.join(shared, "shingle").distinct(), "matrix")
-        self.scratch.drop("kept")
+        shared = bounded_broadcast(self.scratch.keep(shared, "shared"))
+        matrix = self.scratch.keep(cells.join(shared, "shingle").distinct(), "cells")
+        degrees = matrix.groupBy("set_id").agg(F.count("*").alias("degree"))
+        self.matrix = self.scratch.keep(matrix.join(degrees, "set_id"), "matrix")
+        self.scratch.drop("shared", "cells")
         self.links = None
 
     def components(self) -> DataFrame | None:
@@ -173,20 +177,26 @@ class _Join:
                  .where("lo < hi").select("shingle"))
         return rows.join(mixed, "shingle")
 
-    def counted(self, products: DataFrame) -> DataFrame:
+    def counted(self, products: DataFrame, a, b) -> DataFrame:
         """Pairs ``(a, b, common)`` whose overlap counts reach what their sizes ask for."""
-        return (products.where((100 * F.least("a.n", "b.n") >= self.percent * F.greatest("a.n", "b.n"))
+        larger, both = F.greatest("a.n", "b.n"), F.col("a.n") + F.col("b.n")
+        needed = F.ceil(self.percent * both / (100 + self.percent) - 1e-9)
+        return (products.where((100 * F.least("a.n", "b.n") >= self.percent * larger)
                                & (F.col("a.component") != F.col("b.component")))
-                .groupBy(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
-                .agg(F.count("*").alias("common"), F.min(F.least("a.k", "b.k")).alias("k"))
-                .where("common >= k"))
+                .groupBy(a.alias("a"), b.alias("b"))
+                .agg(F.count("*").alias("common"),
+                     F.min(needed - F.floor((self.percent * larger + 99) / 100) + 1).alias("least"))
+                .where("common >= least"))
 
     def star(self, turn: int) -> DataFrame:
-        """For each row, the chosen row of its columns that shares most with it."""
+        """For each row, the chosen row of its columns that shares most with it.
+        Rows with many shared shingles are chosen, others of them each turn."""
         rows = self.labelled()
-        member = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), "set_id", "n", "k", "component")
-        chosen = rows.groupBy("shingle").agg(F.min(member).alias("m")).select("shingle", "m.*")
-        pairs = self.counted(chosen.alias("a").join(rows.alias("b"), "shingle"))
+        order = F.struct(F.floor(F.log2("degree") * 4), F.xxhash64("set_id", F.lit(turn)))
+        chosen = (rows.groupBy("shingle").agg(F.max(F.struct(order.alias("order"), "set_id", "n", "component")).alias("m"))
+                  .select("shingle", "m.*"))
+        pairs = self.counted(chosen.alias("a").join(rows.alias("b"), "shingle"),
+                             F.col("a.set_id"), F.col("b.set_id"))
         return pairs.groupBy("b").agg(F.max_by("a", F.struct("common", "a")).alias("a")).select("a", "b")
 
     def rest(self) -> DataFrame:
@@ -198,21 +208,19 @@ class _Join:
         rows = rows.join(largest, "shingle").withColumn("outside", F.col("component") != F.col("largest"))
         once = ~F.col("b.outside") | (F.col("a.set_id") < F.col("b.set_id"))
         pairs = rows.where("outside").alias("a").join(rows.alias("b"), "shingle").where(once)
-        ordered = self.counted(pairs)
-        return ordered.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "common")
+        return self.counted(pairs, F.least("a.set_id", "b.set_id"), F.greatest("a.set_id", "b.set_id"))
 
     def link(self, pairs: DataFrame, name: str) -> None:
         """Compare the whole sets of pairs and keep those that are similar."""
         pairs = self.scratch.keep(pairs.select("a", "b"), f"pairs-{name}")
         wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
         owners = self.sets.join(wanted, "set_id").groupBy("set_id").agg(F.min("id").alias("owner"))
-        owners = bounded_broadcast(owners.select("owner").distinct())
-        texts = (self.docs.join(owners, F.col("id").eqNullSafe(F.col("owner")), "left_semi")
-                 .select(shingle_set(F.col("text"), self.size)["set_id"].alias("set_id"), "text")
-                 .join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.first("text").alias("text")))
+        # An id with several texts gives more than its set's text; the comparison tells.
+        texts = (self.docs.join(bounded_broadcast(owners), F.col("id").eqNullSafe(F.col("owner")))
+                 .select("set_id", "text"))
         texts = self.scratch.keep(texts, f"texts-{name}")
         both = (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
-                .where(_similar(F.col("text_a"), F.col("text_b"), self.size, self.percent)).select("a", "b"))
+                .where(_similar(self.size, self.percent)("text_a", "a", "text_b", "b")).select("a", "b"))
         found = self.scratch.keep(both, f"links-{name}")
         self.scratch.drop(f"pairs-{name}", f"texts-{name}")
         self.links = found if self.links is None else self.links.union(found)
