@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from carelake.functions import (code_to_string, load_timestamp, pad_code, percentage, provider_name,
                                 provider_type, zero_fill, zip5)
 from carelake.operators import aggregates, checks, joins, ordering, relational
-from carelake.plans import cleaning, marts, profiling, publish, quality, reports, staging
+from carelake.plans import cleaning, history, marts, profiling, publish, quality, reports, staging
 from carelake.session import work_location
 from carelake.sources import csv, parquet
+from carelake.sources.release import load_release
 from carelake.sources.tables import (COUNTIES, CROSSWALK, PROVIDERS, TAXONOMY,
                                      read_raw_table, read_raw_tables)
 
@@ -171,8 +172,8 @@ def percentage_job(spark: SparkSession, input_dir: str, scale: int = 2) -> DataF
                            .alias("pct_organization"))
 
 
-def load_timestamp_job(spark: SparkSession, input_dir: str, as_of=RELEASE_AS_OF) -> DataFrame:
-    """Specialty codes stamped with the load time."""
+def load_timestamp_job(spark: SparkSession, input_dir: str, as_of=None) -> DataFrame:
+    """Specialty codes stamped with the load time, by default the run's start."""
     raw = read_raw_table(spark, input_dir, TAXONOMY)
     return raw.select("code", load_timestamp(as_of).alias("loaded_at"))
 
@@ -355,7 +356,11 @@ def _all_marts(spark, input_dir, as_of=RELEASE_AS_OF) -> tuple[dict[str, DataFra
               "stg_taxonomy": _staged_taxonomy(spark, input_dir, as_of),
               "stg_zip_county": _staged_zip_county(spark, input_dir, as_of),
               "stg_census": _staged_census(spark, input_dir, as_of)}
-    return publish.build_marts(staged, as_of), staged
+    # Stored once, so that the five aggregate marts don't scan the providers again.
+    location = work_location(spark, "provider_rollup", fresh=True)
+    marts.provider_rollup(staged["stg_providers"]).write.parquet(location)
+    staged["provider_rollup"] = spark.read.parquet(location)
+    return publish.build_marts(staged, as_of, staged["provider_rollup"]), staged
 
 
 def quality_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -369,7 +374,7 @@ def mart_invariants_job(spark: SparkSession, input_dir: str) -> DataFrame:
     built, staged = _all_marts(spark, input_dir)
     return quality.mart_invariants(
         built["mart_provider_summary"], built["mart_providers_by_state"],
-        built["mart_provider_directory"], staged["stg_providers"],
+        built["mart_provider_directory"], staged["provider_rollup"],
         built["mart_providers_by_county"], built["mart_providers_by_geography"],
         staged["stg_zip_county"])
 
@@ -409,15 +414,37 @@ def primary_taxonomy_report_job(spark: SparkSession, input_dir: str) -> DataFram
     return quality.primary_taxonomy_report(read_raw_table(spark, input_dir, PROVIDERS))
 
 
-# Start of the next release: provider rows updated at or after this instant
-# belong to it, not to the current snapshot.
-NEXT_RELEASE_START = dt.datetime(2025, 3, 10, tzinfo=dt.timezone.utc)
+def latest_provider_records_job(spark: SparkSession, input_dir: str, cutoff=None) -> DataFrame:
+    """One row per npi: its latest version, of those updated before ``cutoff`` if given."""
+    return cleaning.latest_provider_records(read_raw_table(spark, input_dir, PROVIDERS), cutoff)
 
 
-def latest_provider_records_job(spark: SparkSession, input_dir: str,
-                                cutoff=NEXT_RELEASE_START) -> DataFrame:
-    """One row per npi: its latest version within the release."""
-    return cleaning.latest_provider_records(read_raw_table(spark, input_dir, PROVIDERS), cutoff)
+def late_update_report_job(spark: SparkSession, input_dir: str,
+                           cutoff: dt.date = RELEASE_AS_OF.date()) -> DataFrame:
+    """Provider rows updated after the release cutoff, per state and day."""
+    return history.late_update_report(read_raw_table(spark, input_dir, PROVIDERS), cutoff)
+
+
+def provider_change_log_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Changes of type, name, state, ZIP and specialty between a provider's versions."""
+    return history.provider_change_log(read_raw_table(spark, input_dir, PROVIDERS))
+
+
+def quarantine_incomplete_rows_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Store the rows that staging drops and count them by what they lack."""
+    return history.quarantine_incomplete_rows(read_raw_tables(spark, input_dir), _sink_location(spark, "quarantine"))
+
+
+def specialty_by_primary_slot_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The specialty distribution by flagged primary code, beside that by slot 1."""
+    return history.specialty_by_primary_slot(read_raw_table(spark, input_dir, PROVIDERS),
+                                             _staged_taxonomy(spark, input_dir))
+
+
+def specialty_access_gaps_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Counties of each state without a provider of each specialty."""
+    return history.specialty_access_gaps(_staged_providers(spark, input_dir), _staged_taxonomy(spark, input_dir),
+                                         _staged_zip_county(spark, input_dir), _staged_census(spark, input_dir))
 
 
 # ---------------------------------------------------------------- reports
@@ -572,10 +599,31 @@ def sample_export_job(spark: SparkSession, input_dir: str, n: int = 100) -> Data
                              [F.asc_nulls_last(c) for c in SAMPLE_ORDER])
 
 
-def publish_marts_job(spark: SparkSession, input_dir: str, as_of=RELEASE_AS_OF) -> DataFrame:
-    """Rebuild and store the six marts; report rows per stored mart."""
+def publish_marts_job(spark: SparkSession, input_dir: str, as_of=RELEASE_AS_OF,
+                      location: str | None = None) -> DataFrame:
+    """Rebuild the six marts and store them under ``location`` (by default a
+    folder under the shared checkpoint folder), replacing the build that is
+    there; report rows per stored mart."""
     return publish.publish_marts(spark, read_raw_tables(spark, input_dir),
-                                 _sink_location(spark, "marts"), as_of)
+                                 location or _sink_location(spark, "marts"), as_of)
+
+
+def marts_from_release_files(spark: SparkSession, providers: str, taxonomy: str, counties: str, workbooks: str,
+                             location: str, as_of=None) -> DataFrame:
+    """From release files to marts: load three CSVs and the crosswalk workbooks,
+    store the raw tables and the six marts under ``location``, and return the
+    stored provider directory."""
+    raw = load_release(spark, providers, taxonomy, counties, workbooks, f"{location.rstrip('/')}/raw")
+    publish.publish_marts(spark, raw, location, as_of)
+    return spark.table("mart_provider_directory").select(*marts.DIRECTORY_COLUMNS)
+
+
+def catalog_inventory_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Register the staging views, publish the marts, and list all of them with
+    their columns and rows."""
+    staging.register_staging_views(spark, read_raw_tables(spark, input_dir), RELEASE_AS_OF)
+    publish_marts_job(spark, input_dir)
+    return publish.queryable_tables(spark)
 
 
 def build_and_test_marts_job(spark: SparkSession, input_dir: str, as_of=RELEASE_AS_OF) -> DataFrame:
@@ -607,6 +655,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None)
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--output", default=None, help="write the result as Parquet here")
+    parser.add_argument("--location", default=None, help="where publish_marts stores the marts")
     args = parser.parse_args(argv)
     if args.job == "list":
         for name in available_jobs():
@@ -619,7 +668,8 @@ def main(argv: list[str] | None = None) -> None:
     func = globals().get(f"{args.job}_job")
     if func is None:
         raise SystemExit(f"unknown job {args.job!r}")
-    result = func(spark, args.input_dir)
+    options = {"location": args.location} if args.location else {}
+    result = func(spark, args.input_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

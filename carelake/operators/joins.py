@@ -44,8 +44,7 @@ def bounded_broadcasts(*lookups: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     """
     if max_rows <= 0 or not lookups:
         return list(lookups)
-    measures = [lk.limit(max_rows + 1)
-                .agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(lk)).alias("bytes"))
+    measures = [lk.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(lk)).alias("bytes"))
                 .select(F.lit(i).alias("i"), "n", "bytes") for i, lk in enumerate(lookups)]
     union = measures[0]
     for m in measures[1:]:

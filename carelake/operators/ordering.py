@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.operators.joins import bounded_broadcast
+
 
 def _shuffle_partitions(df: DataFrame) -> int:
     """The session's shuffle partition count, the size every other shuffle uses."""
@@ -110,7 +112,9 @@ def rank_within_groups(df: DataFrame, group: str, value: str,
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("_part", group, "_first",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    ranked = tagged.join(F.broadcast(blocks), ["_part", group])
+    # Rows without a group are a group of their own.
+    blocks = bounded_broadcast(blocks.withColumnsRenamed({"_part": "_block", group: "_group"}))
+    ranked = tagged.join(blocks, (F.col("_part") == F.col("_block")) & F.col(group).eqNullSafe(F.col("_group")))
     return ranked.select(
         *[F.col(c) for c in ordered.columns],
         (F.col("_before") + F.col("_local") - F.col("_first") + 1).alias("rank"))

@@ -65,12 +65,24 @@ def _long_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for c in columns])))
 
 
-def _moments(long: DataFrame) -> DataFrame:
-    v = F.col("value")
-    return long.groupBy("column_name").agg(
-        F.count(v).alias("count"), F.count_if(v.isNull()).alias("null_count"),
-        F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), F.max(v).alias("max"))
+def _moments(df: DataFrame, columns: Sequence[str], approx_quartiles: bool) -> DataFrame:
+    """One row per column, also for an empty table, from one pass without
+    turning rows into several."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    measures = []
+    for i, c in enumerate(columns):
+        v = as_number(column_ref(c), types[c])
+        measures += [F.count(v).alias(f"_n{i}"), F.count_if(v.isNull()).alias(f"_m{i}"), F.avg(v).alias(f"_a{i}"),
+                     F.stddev_samp(v).alias(f"_s{i}"), F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}")]
+        if approx_quartiles:
+            measures.append(F.percentile_approx(v, list(QUARTILES), APPROX_ACCURACY).alias(f"_q{i}"))
+    return df.agg(*measures).select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("count"), F.col(f"_m{i}").alias("null_count"),
+                 F.col(f"_a{i}").alias("mean"), F.col(f"_s{i}").alias("std"), F.col(f"_lo{i}").alias("min"),
+                 F.col(f"_hi{i}").alias("max"),
+                 *([F.col(f"_q{i}")[k].alias(f"q{int(p * 100)}") for k, p in enumerate(QUARTILES)]
+                   if approx_quartiles else []))
+        for i, c in enumerate(columns)])))
 
 
 def _picked_ranks(long: DataFrame, targets: DataFrame) -> DataFrame:
@@ -98,20 +110,15 @@ def describe_table(df: DataFrame, columns: Sequence[str] | None = None,
     ``percentile_approx`` sketches.
     """
     cols = list(columns) if columns else [f.name for f in df.schema.fields if _is_numeric(f.dataType)]
-    long = _long_numeric(df, cols)
-    moments = _moments(long)
+    moments = _moments(df, cols, approx_quartiles=not exact)
     if exact:
         targets = moments.select("column_name", F.inline(F.array(*[
             F.struct(F.lit(p).alias("p"),
                      (F.floor((F.col("count") - 1) * F.lit(p) + F.lit(0.5)) + 1).alias("rank"))
             for p in QUARTILES]))).filter(F.col("rank") >= 1)
-        quartiles = _pivot_quartiles(_picked_ranks(long, targets), F.col("value"))
-    else:
-        sketch = long.groupBy("column_name").agg(F.percentile_approx(
-            "value", list(QUARTILES), APPROX_ACCURACY).alias("_q"))
-        quartiles = sketch.select("column_name", *[F.col("_q")[i].alias(f"q{int(p * 100)}")
-                                                   for i, p in enumerate(QUARTILES)])
-    return moments.join(quartiles, "column_name", "left").select(*DESCRIBE_COLUMNS)
+        quartiles = _pivot_quartiles(_picked_ranks(_long_numeric(df, cols), targets), F.col("value"))
+        moments = moments.join(quartiles, "column_name", "left")
+    return moments.select(*DESCRIBE_COLUMNS)
 
 
 def _as_text(c: Column, dtype: T.DataType) -> Column:
@@ -133,10 +140,9 @@ def summarize_table(df: DataFrame, exact: bool = False) -> DataFrame:
     distinct values exactly and interpolates quartiles linearly between ranks;
     otherwise distinct counts and quartiles come from sketches.
 
-    Cheap measures (min, max, NULLs, moments) share one pass over the wide
-    table. Distinct counts and quartiles run on a long (column_name, value)
-    form grouped by column, so a wide table needs one sketch expression rather
-    than one per column, and exact distinct counts shuffle on (column, value).
+    Min, max, NULLs, moments and sketches share one pass over the wide table.
+    Exact distinct counts and quartiles run on a long (column_name, value) form
+    grouped by column, so that they shuffle on (column, value).
     """
     fields = df.schema.fields
     numeric = [f.name for f in fields if _is_numeric(f.dataType)]
@@ -149,6 +155,10 @@ def summarize_table(df: DataFrame, exact: bool = False) -> DataFrame:
         if f.name in numeric:
             x = as_number(c, f.dataType)
             measures += [F.avg(x).alias(f"_a{i}"), F.stddev_samp(x).alias(f"_s{i}")]
+            if not exact:
+                measures.append(F.percentile_approx(x, list(QUARTILES), APPROX_ACCURACY).alias(f"_q{i}"))
+        if not exact:
+            measures.append(F.approx_count_distinct(c.cast("string"), APPROX_DISTINCT_RSD).alias(f"_d{i}"))
     agg = df.agg(*measures)
     base = agg.select(F.inline(F.array(*[
         F.struct(F.lit(f.name).alias("column_name"),
@@ -157,40 +167,38 @@ def summarize_table(df: DataFrame, exact: bool = False) -> DataFrame:
                  (F.col(f"_a{i}") if f.name in numeric else F.lit(None)).cast("double").alias("avg"),
                  (F.col(f"_s{i}") if f.name in numeric else F.lit(None)).cast("double").alias("std"),
                  F.col("_rows").alias("count"),
-                 percentage(F.col(f"_n{i}"), F.col("_rows")).alias("null_percentage"))
+                 percentage(F.col(f"_n{i}"), F.col("_rows")).alias("null_percentage"),
+                 *([] if exact else [F.col(f"_d{i}").cast("long").alias("distinct_count")]),
+                 *([] if exact else [(F.col(f"_q{i}")[k] if f.name in numeric else F.lit(None)).cast("double")
+                                     .alias(f"q{int(p * 100)}") for k, p in enumerate(QUARTILES)]))
         for i, f in enumerate(fields)])))
+    if not exact:
+        return base.select(*SUMMARY_COLUMNS)
     texts = df.select(F.inline(F.array(*[
         F.struct(F.lit(f.name).alias("column_name"), column_ref(f.name).cast("string").alias("text"))
         for f in fields])))
-    distinct = (F.count_distinct("text") if exact
-                else F.approx_count_distinct("text", APPROX_DISTINCT_RSD))
-    distincts = texts.groupBy("column_name").agg(distinct.cast("long").alias("distinct_count"))
-    out = base.join(F.broadcast(distincts), "column_name", "left")
+    distincts = texts.groupBy("column_name").agg(F.count_distinct("text").alias("distinct_count"))
+    out = (base.join(F.broadcast(distincts), "column_name", "left")
+           .withColumn("distinct_count", F.coalesce("distinct_count", F.lit(0).cast("long"))))
     if numeric:
         long = _long_numeric(df, numeric)
-        if exact:
-            counts = long.groupBy("column_name").agg(F.count("value").alias("_n"))
-            pos = (F.col("_n") - 1) * F.col("p")
-            targets = counts.select("column_name", "_n", F.explode(F.array(
-                *[F.lit(p) for p in QUARTILES])).alias("p"))
-            targets = targets.select(
-                "column_name", "p", (pos - F.floor(pos)).alias("_frac"),
-                F.inline(F.array(F.struct((F.floor(pos) + 1).alias("rank"), F.lit("lo").alias("_end")),
-                                 F.struct((F.ceil(pos) + 1).alias("rank"), F.lit("hi").alias("_end"))))
-            ).filter(F.col("rank") >= 1)
-            picked = _picked_ranks(long, targets)
-            ends = picked.groupBy("column_name", "p").agg(
-                F.max(F.when(F.col("_end") == "lo", F.col("value"))).alias("_lo"),
-                F.max(F.when(F.col("_end") == "hi", F.col("value"))).alias("_hi"),
-                F.max("_frac").alias("_frac"))
-            interp = ends.select("column_name", "p",
-                                 (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")).alias("q"))
-            quartiles = _pivot_quartiles(interp, F.col("q"))
-        else:
-            sketch = long.groupBy("column_name").agg(
-                F.percentile_approx("value", list(QUARTILES), APPROX_ACCURACY).alias("_q"))
-            quartiles = sketch.select("column_name", *[F.col("_q")[i].cast("double").alias(f"q{int(p * 100)}")
-                                                       for i, p in enumerate(QUARTILES)])
+        counts = long.groupBy("column_name").agg(F.count("value").alias("_n"))
+        pos = (F.col("_n") - 1) * F.col("p")
+        targets = counts.select("column_name", "_n", F.explode(F.array(
+            *[F.lit(p) for p in QUARTILES])).alias("p"))
+        targets = targets.select(
+            "column_name", "p", (pos - F.floor(pos)).alias("_frac"),
+            F.inline(F.array(F.struct((F.floor(pos) + 1).alias("rank"), F.lit("lo").alias("_end")),
+                             F.struct((F.ceil(pos) + 1).alias("rank"), F.lit("hi").alias("_end"))))
+        ).filter(F.col("rank") >= 1)
+        picked = _picked_ranks(long, targets)
+        ends = picked.groupBy("column_name", "p").agg(
+            F.max(F.when(F.col("_end") == "lo", F.col("value"))).alias("_lo"),
+            F.max(F.when(F.col("_end") == "hi", F.col("value"))).alias("_hi"),
+            F.max("_frac").alias("_frac"))
+        interp = ends.select("column_name", "p",
+                             (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")).alias("q"))
+        quartiles = _pivot_quartiles(interp, F.col("q"))
         out = out.join(F.broadcast(quartiles), "column_name", "left")
     else:
         out = out.select(*out.columns, *[F.lit(None).cast("double").alias(f"q{int(p * 100)}")
@@ -211,8 +219,9 @@ def _dataset_status(spark: SparkSession, path: str) -> tuple[str, int | None, in
     try:
         files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
         size = files.agg(F.sum("length")).first()[0] or 0
-    except Exception:  # nothing readable at the path: treat as missing
-        return "missing", None, None, None
+    except Exception as error:  # reported, never raised
+        missing = "PATH_NOT_FOUND" in str(error) or "FileNotFoundException" in str(error)
+        return "missing" if missing else "unreadable", None, None, None
     try:
         table = spark.read.parquet(path)
         rows = table.count()

@@ -24,6 +24,9 @@ STAGED_FOR_MARTS = ("stg_providers", "stg_taxonomy", "stg_zip_county", "stg_cens
 # Upper bound on rows per directory file, so a large state becomes several
 # files of moderate size rather than one very large file per task.
 DIRECTORY_ROWS_PER_FILE = 5_000_000
+# Folder names cannot tell an empty state from a missing one, so the directory is
+# stored with this value in place of the empty text.
+EMPTY_STATE = "(empty)"
 DIRECTORY_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in marts.DIRECTORY_COLUMNS])
 
 
@@ -39,6 +42,7 @@ def write_directory(directory: DataFrame, location: str) -> None:
     # a few tasks that would each have to write many state folders in turn.
     parts = int(directory.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     laid_out = directory.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    laid_out = laid_out.withColumn("state", F.when(F.col("state") == "", EMPTY_STATE).otherwise(F.col("state")))
     (laid_out.write.mode("overwrite").option("maxRecordsPerFile", DIRECTORY_ROWS_PER_FILE)
      .partitionBy("state").parquet(location))
 
@@ -49,8 +53,8 @@ def read_directory_state(spark: SparkSession, location: str, state: str) -> Data
     The declared schema keeps state as text, and the equality on the partition
     column prunes every other state's folder before any file is opened.
     """
-    df = spark.read.schema(DIRECTORY_SCHEMA).parquet(location)
-    return df.filter(F.col("state") == F.lit(state)).select(*marts.DIRECTORY_COLUMNS)
+    df = spark.read.schema(DIRECTORY_SCHEMA).parquet(location).filter(F.col("state") == F.lit(state or EMPTY_STATE))
+    return df.withColumn("state", F.lit(state)).select(*marts.DIRECTORY_COLUMNS)
 
 
 def build_marts(staged: Mapping[str, DataFrame], as_of: AsOf = None,
@@ -76,11 +80,16 @@ def build_marts(staged: Mapping[str, DataFrame], as_of: AsOf = None,
 
 def _store_table(spark: SparkSession, name: str, df: DataFrame, location: str,
                  partition_by: str | None = None) -> None:
-    """Replace table ``name`` stored as Parquet at ``location``."""
+    """Replace table ``name`` stored as Parquet at ``location``. The directory is
+    a view over its stored table, which gives empty states back."""
     if name == "mart_provider_directory":
         write_directory(df, location)
     else:
         df.write.mode("overwrite").parquet(location)
+    view = name if partition_by else None
+    if view:
+        spark.sql(f"DROP VIEW IF EXISTS {view}")
+        name = f"{name}_stored"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     parts = f" PARTITIONED BY ({partition_by})" if partition_by else ""
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields
@@ -90,6 +99,9 @@ def _store_table(spark: SparkSession, name: str, df: DataFrame, location: str,
     spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet{parts} LOCATION '{location}'")
     if partition_by:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        given = f"CASE WHEN `{partition_by}` = '{EMPTY_STATE}' THEN '' ELSE `{partition_by}` END AS `{partition_by}`"
+        columns = ", ".join(given if c == partition_by else f"`{c}`" for c in df.columns)
+        spark.sql(f"CREATE VIEW {view} AS SELECT {columns} FROM {name}")
 
 
 def stage_once(spark: SparkSession, raw: Mapping[str, DataFrame], location: str,
@@ -135,6 +147,22 @@ def stored_mart_counts(spark: SparkSession) -> DataFrame:
     return out
 
 
+QUERYABLE = ("stg_providers", "stg_taxonomy", "stg_zip_county", "stg_census", "stg_fips", *marts.MART_NAMES)
+
+
+def queryable_tables(spark: SparkSession) -> DataFrame:
+    """The staging views and marts that SQL users can query after a build, with
+    their columns and rows."""
+    tables = [(name, spark.table(name)) for name in QUERYABLE]
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), F.lit(len(df.columns)).cast("int").alias("column_count"),
+                      "row_count") for name, df in tables]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
 def build_and_test_marts(spark: SparkSession, raw: Mapping[str, DataFrame], location: str,
                          as_of: AsOf = None) -> DataFrame:
     """Publish the marts, then run the 22 data tests on the stored tables."""

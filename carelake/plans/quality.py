@@ -74,17 +74,18 @@ def mart_invariants(summary: DataFrame, by_state: DataFrame, directory: DataFram
     """Four cross-checks; each row has both sides and whether they agree.
 
     Every side is a one-row aggregate; they are combined by a union and a
-    grouped pivot rather than a join.
+    grouped pivot rather than a join. ``staged_providers`` may be given as their
+    rollup.
     """
     def side(df: DataFrame, invariant: str, which: str, measure: Column) -> DataFrame:
-        return df.agg(measure.cast("long").alias("value")).select(
+        return df.agg(F.coalesce(measure.cast("long"), F.lit(0)).alias("value")).select(
             F.lit(invariant).alias("invariant"), F.lit(which).alias("side"), "value")
 
     sides = [
         side(by_state, "state_totals_match_summary", "left", F.sum("total_providers")),
         side(summary, "state_totals_match_summary", "right", F.sum("total_providers")),
         side(directory, "directory_matches_staging", "left", F.count(F.lit(1))),
-        side(staged_providers, "directory_matches_staging", "right", F.count(F.lit(1))),
+        side(as_rollup(staged_providers), "directory_matches_staging", "right", F.sum("rows")),
         side(by_county, "county_matches_geography", "left", F.sum("total_providers")),
         side(by_geography, "county_matches_geography", "right", F.sum("total_providers")),
         side(staged_zip_county, "zip_county_unique", "left", F.count(F.lit(1))),

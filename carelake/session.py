@@ -52,21 +52,25 @@ def build_session(master: str | None = None, app_name: str = "carelake",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared folder named by ``spark.checkpoint.dir``.
+    """Return the shared folder that ``spark.checkpoint.dir`` names, and see to
+    it that checkpoints go there. It is the same in every session, so a rerun
+    finds what an earlier session wrote.
 
-    On a cluster this setting names storage that every executor can reach.
-    When it is unset (a local run or a test), a fresh local folder is created
-    and registered as the checkpoint directory, so later calls agree.
+    On a cluster the setting must name storage that every executor can reach.
+    Only a local session may leave it out; it gets a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="carelake-ckpt-")
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and current:
+        root = current.rstrip("/").rpartition("/")[0]  # Spark adds a folder of its own for each session
+    if not root:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("spark.checkpoint.dir is not set; it must name storage that all executors share")
+        root = tempfile.mkdtemp(prefix="carelake-ckpt-")
+    if not current:
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def work_location(spark: SparkSession, name: str, fresh: bool = False) -> str:

@@ -29,8 +29,9 @@ def csv_scan(spark: SparkSession, path: str, n_rows: int | None = None,
              multi_line: bool = False) -> DataFrame:
     """Read CSV with a header, every column as text, optionally only ``n_rows``.
 
-    ``multi_line`` allows line breaks inside quoted values; it is off by
-    default because it stops Spark from splitting a large file.
+    ``multi_line`` keeps values with line breaks whole; without it such a value
+    ends its row. It is off by default because it stops Spark from splitting a
+    large file; turn it on for datasets of many files.
     """
     df = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
           .option("multiLine", str(multi_line).lower()).csv(path))
@@ -90,9 +91,10 @@ def csv_sink(df: DataFrame, uri: str, partitions: int | None = None) -> int:
 
 
 def read_csv_text(spark: SparkSession, uri: str, columns: Sequence[str]) -> DataFrame:
-    """Read a CSV dataset written by :func:`csv_sink` back as text columns."""
+    """Read a CSV dataset written by :func:`csv_sink` back as text columns, also
+    values with line breaks. Its part files are read in parallel."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(uri.rstrip("/"))
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(uri.rstrip("/"))
 
 
 def sample_export(df: DataFrame, uri: str, n: int = 100,

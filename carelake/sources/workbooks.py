@@ -130,6 +130,18 @@ def _decoder(batch_rows: int = DECODE_BATCH_ROWS):
     return decode
 
 
+def _unique(names: list[str]) -> list[str]:
+    """Header names with a number after each one met before: A, A, B is A, A_2, B."""
+    out: list[str] = []
+    for name in names:
+        n, unique = 1, name
+        while unique in out:
+            n += 1
+            unique = f"{name}_{n}"
+        out.append(unique)
+    return out
+
+
 def _decode(batches: Iterator[pd.DataFrame], batch_rows: int) -> Iterator[pd.DataFrame]:
     def frame(path, numbers, cells):
         return pd.DataFrame({"path": [path] * len(numbers), "row_number": numbers, "cells": cells})
@@ -140,7 +152,7 @@ def _decode(batches: Iterator[pd.DataFrame], batch_rows: int) -> Iterator[pd.Dat
             header = next(rows, None)
             if header is None:
                 continue
-            names = [h if h is not None else f"_c{i}" for i, h in enumerate(header)]
+            names = _unique([h if h is not None else f"_c{i}" for i, h in enumerate(header)])
             out_rows = [0]
             out_cells = [{name: str(i) for i, name in enumerate(names)}]
             for n, values in enumerate(rows, start=1):
@@ -160,9 +172,7 @@ def read_workbook_cells(spark: SparkSession, folder: str, pattern: str = "*.xlsx
     row_number, cells) rows; row 0 of each file holds header positions."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(folder.rstrip("/")))
-    n_files = files.select("path").count()
-    spread = files.repartition(max(1, n_files), "path")
-    return spread.mapInPandas(_decoder(batch_rows), CELLS_SCHEMA)
+    return files.select("path", "content").mapInPandas(_decoder(batch_rows), CELLS_SCHEMA)
 
 
 def workbook_header(cells: DataFrame) -> list[str]:
