@@ -11,9 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.functions import percentage
-from carelake.functions.providers import INDIVIDUAL, ORGANIZATION
-from carelake.plans.marts import ROLLUP_KEYS, provider_rollup
+from carelake.plans.marts import ROLLUP_KEYS, provider_rollup, providers_by_state
 from carelake.plans.staging import AsOf, stage_providers
 
 
@@ -46,48 +44,39 @@ def read_staged_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def by_state_from_rollup(rollup: DataFrame) -> DataFrame:
-    """The per-state mart from (state, ZIP, code, type, rows) counts."""
-    rows = F.col("rows")
-    out = rollup.groupBy("state").agg(
-        F.sum(rows).alias("total_providers"),
-        F.sum(F.when(F.col("provider_type") == INDIVIDUAL, rows).otherwise(0)).alias("individual_providers"),
-        F.sum(F.when(F.col("provider_type") == ORGANIZATION, rows).otherwise(0)).alias("organization_providers"),
-        F.count_distinct("zip_code").alias("unique_zip_codes"),
-        F.count_distinct("taxonomy_code").alias("unique_specialties"))
-    return out.select("state", *[F.col(c).cast("long").alias(c) for c in (
-        "total_providers", "individual_providers", "organization_providers",
-        "unique_zip_codes", "unique_specialties")],
-        percentage("individual_providers", "total_providers").alias("pct_individual"))
+# Versions of the running state and of the mart that are kept: the one being
+# written, the one it builds on, and one for readers that are still at it.
+VERSIONS = 3
 
 
 def maintain_providers_by_state(spark: SparkSession, landing: str, state_dir: str,
                                 checkpoint: str, schema: T.StructType,
                                 files_per_batch: int | None = None) -> None:
-    """Keep the per-state mart at ``state_dir/mart`` current as files land.
+    """Keep the per-state mart under ``state_dir`` current as files land.
 
     The running state is the provider rollup (rows per state, ZIP, specialty
-    code and type) of everything processed so far, stored as one version per
-    batch under ``state_dir/rollup/batch_id=<id>``. Batch ``n`` merges its own
+    code and type) of everything processed so far. Batch ``n`` merges its own
     rollup into version ``n - 1`` and writes version ``n``; batch ids are
     consecutive and a batch is replayed with the same files after a failure,
     so a replay rewrites the same version and nothing is counted twice. The
     state's size is bounded by the distinct combinations, not by the rows
-    seen. After each batch the mart (exact distinct ZIPs and codes included)
-    is recomputed from the new version and replaced.
+    seen. Versions take turns in ``VERSIONS`` folders, so storage stays bounded
+    and a new mart never replaces the one that readers see.
     """
-    rollup_root = f"{state_dir}/rollup"
-    mart_path = f"{state_dir}/mart"
+    def folder(kind: str, batch_id: int) -> str:
+        return f"{state_dir}/{kind}/version={batch_id % VERSIONS}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         current = provider_rollup(stage_providers(batch))
         if batch_id > 0:
-            previous = spark.read.parquet(f"{rollup_root}/batch_id={batch_id - 1}")
+            previous = spark.read.parquet(folder("rollup", batch_id - 1))
             current = (current.unionByName(previous).groupBy(*ROLLUP_KEYS)
                        .agg(F.sum("rows").alias("rows")))
-        version = f"{rollup_root}/batch_id={batch_id}"
-        current.write.mode("overwrite").parquet(version)
-        by_state_from_rollup(spark.read.parquet(version)).write.mode("overwrite").parquet(mart_path)
+        current.write.mode("overwrite").parquet(folder("rollup", batch_id))
+        mart = providers_by_state(spark.read.parquet(folder("rollup", batch_id)), sort=False)
+        # A row per state is one small file, which appears as a whole or not at all.
+        (mart.withColumn("batch_id", F.lit(batch_id)).coalesce(1)
+         .write.mode("overwrite").parquet(folder("mart", batch_id)))
 
     query = (provider_stream(spark, landing, schema, files_per_batch).writeStream
              .foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -96,6 +85,8 @@ def maintain_providers_by_state(spark: SparkSession, landing: str, state_dir: st
 
 
 def read_providers_by_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The published per-state mart, largest states first."""
-    return spark.read.parquet(f"{state_dir}/mart").orderBy(
-        F.desc("total_providers"), F.asc_nulls_last("state"))
+    """The newest complete per-state mart, largest states first."""
+    versions = spark.read.option("ignoreMissingFiles", "true").parquet(f"{state_dir}/mart")
+    newest = versions.agg(F.max("batch_id")).first()[0]
+    return (versions.where(F.col("batch_id") == newest).drop("batch_id", "version")
+            .orderBy(F.desc("total_providers"), F.asc_nulls_last("state")))

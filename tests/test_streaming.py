@@ -78,3 +78,19 @@ def test_replayed_batches_count_once(spark, scratch):
     assert os.path.exists(forgotten)
     assert spark_rows(streams.read_providers_by_state(spark, state)) == spark_rows(
         marts.providers_by_state(staging.stage_providers(whole)))
+
+
+def test_an_unfinished_batch_leaves_the_mart_and_storage_bounded(spark, scratch):
+    whole, parts = arrivals(spark)
+    landing, state, ckpt = (os.path.join(scratch, p) for p in ("landing", "state", "ckpt"))
+    for part in parts * 2:
+        part.repartition(2).write.mode("append").parquet(landing)
+        streams.maintain_providers_by_state(spark, landing, state, ckpt, whole.schema, files_per_batch=1)
+    before = spark_rows(streams.read_providers_by_state(spark, state))
+    for kind in ("rollup", "mart"):
+        versions = [v for v in os.listdir(os.path.join(state, kind)) if v.startswith("version=")]
+        assert len(versions) == streams.VERSIONS
+    # A writer that stopped midway has emptied only the folder that is next in turn.
+    turn = spark.read.parquet(f"{state}/mart").agg({"batch_id": "max"}).first()[0] + 1
+    spark.read.parquet(f"{state}/mart").drop("version").limit(0).write.mode("overwrite").parquet(f"{state}/mart/version={turn % streams.VERSIONS}")
+    assert spark_rows(streams.read_providers_by_state(spark, state)) == before
