@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.scratch import checkpointed
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Rows ``(node, component)`` for all nodes of ``links`` (long columns ``a``
@@ -15,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     rounds grows with the logarithm of the longest chain. Minima are combined
     before they are shuffled, so a node with very many links is no bottleneck.
     """
-    edges = _downward(links.select("a", "b")).checkpoint()
+    edges = checkpointed(_downward(links.select("a", "b")))
     state = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -23,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = _downward(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
         least = edges.groupBy("a").agg(F.min("b").alias("least"))
         hung = edges.join(least, "a")
-        edges = _downward(hung.select("b", "least").toDF("a", "b").union(least.toDF("a", "b"))).checkpoint()
+        edges = checkpointed(_downward(hung.select("b", "least").toDF("a", "b").union(least.toDF("a", "b"))))
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             roots = edges.select(F.col("b").alias("node")).distinct()

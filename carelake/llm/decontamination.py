@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from carelake.llm.scratch import checkpointed
+
 WINDOW = 10
 # Benchmark text per automaton. An automaton takes about a hundred times the
 # bytes of its text, so a larger benchmark is matched in several passes.
@@ -124,5 +126,5 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
         docs = docs.withColumn(output_col, _scanner(shared, window)(F.col(text_col), found))
         found = F.col(output_col)
         if block < blocks - 1:
-            docs = docs.checkpoint()
+            docs = checkpointed(docs)
     return docs

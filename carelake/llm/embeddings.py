@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.components import connected_components
+from carelake.llm.scratch import checkpointed
 
 LEAST_COSINE = 0.98
 BLOCK = 4096
@@ -102,9 +103,9 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"),
                           F.col(vector_col).cast("array<double>").alias("vector"))
     rows = rows.withColumn("key", F.when(F.coalesce(usable, F.lit(False)), F.xxhash64("label", "vector")))
-    distinct = (rows.where("key IS NOT NULL").groupBy("key", "label", "vector")
-                .agg(F.count("*").alias("copies"), F.min("id").alias("least_id"))
-                .withColumn("length", F.size("vector"))).checkpoint()
+    distinct = checkpointed(rows.where("key IS NOT NULL").groupBy("key", "label", "vector")
+                            .agg(F.count("*").alias("copies"), F.min("id").alias("least_id"))
+                            .withColumn("length", F.size("vector")))
     sizes = distinct.groupBy("label", "length").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     own = F.pmod("key", F.col("blocks")).cast("int")
     dealt = (distinct.join(F.broadcast(sizes), ["label", "length"]) if sizes.count() < 100_000
@@ -115,8 +116,8 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                      "key", "vector", "copies", (F.col("own") > F.col("other")).alias("second"),
                      (F.col("own") == F.col("other")).alias("diagonal")))
     # The vectors of both blocks meet in the tile (i, j).
-    links = (dealt.groupBy("label", "length", "i", "j")
-             .applyInArrow(_tile(least), "key bigint, n_links bigint, linked bigint").checkpoint())
+    links = checkpointed(dealt.groupBy("label", "length", "i", "j")
+                         .applyInArrow(_tile(least), "key bigint, n_links bigint, linked bigint"))
     groups = connected_components(links.select(F.col("key").alias("a"), F.col("linked").alias("b")))
     counts = links.groupBy("key").agg(F.sum("n_links").alias("others"))
     classes = (distinct.select("key", "copies", "least_id").join(counts, "key", "left")

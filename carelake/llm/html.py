@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.scratch import checkpointed
 from carelake.operators.joins import bounded_broadcast
 
 # A subtree is a template's if it is on this many pages of a host, and on this
@@ -178,7 +179,7 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", ou
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
     keyed = pages.select(F.struct("*").alias("row"), html.alias("html"), host.alias("host"),
                          F.xxhash64(host, html).alias("page"))
-    elements = _describe(keyed.select("host", "page", "html")).checkpoint()
+    elements = checkpointed(_describe(keyed.select("host", "page", "html")))
     repeated = (elements.join(template_subtrees(elements), ["host", "subtree"])
                 .groupBy("page").agg(F.collect_set("subtree").alias("templates")))
 

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.components import connected_components
-from carelake.llm.scratch import Scratch, count_cutoff
+from carelake.llm.scratch import Scratch, checkpointed, count_cutoff
 from carelake.llm.words import mix, shingle_hashes, word_hashes
 from carelake.operators.joins import bounded_broadcast
 
@@ -87,8 +87,8 @@ def _frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndar
                     held, total = held[:1], 0
             yield counted(held)
 
-    counts = (texts.mapInArrow(count, "shingle bigint, n bigint")
-              .groupBy("shingle").agg(F.sum("n").alias("n")).checkpoint())
+    counts = checkpointed(texts.mapInArrow(count, "shingle bigint, n bigint")
+                          .groupBy("shingle").agg(F.sum("n").alias("n")))
     table = counts.where(F.col("n") >= count_cutoff(counts, "n", FREQUENT)).toArrow()
     hashes = table.column("shingle").to_numpy().view(np.uint64)
     order = np.argsort(hashes)

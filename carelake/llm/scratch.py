@@ -7,7 +7,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.session import work_location
+from carelake.session import checkpoint_root, work_location
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed now and read from the shared checkpoint folder from then on."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
 class Scratch:
