@@ -161,6 +161,7 @@ class _Join:
         self.matrix = self.scratch.keep(matrix.join(degrees, "set_id"), "matrix")
         self.scratch.drop("shared", "cells")
         self.links = None
+        self.names = []
 
     def components(self) -> DataFrame | None:
         return None if self.links is None else connected_components(self.links)
@@ -223,6 +224,7 @@ class _Join:
                 .where(_similar(self.size, self.percent)("text_a", "a", "text_b", "b")).select("a", "b"))
         found = self.scratch.keep(both, f"links-{name}")
         self.scratch.drop(f"pairs-{name}", f"texts-{name}")
+        self.names.append(f"links-{name}")
         self.links = found if self.links is None else self.links.union(found)
 
 
@@ -242,9 +244,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     least = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
     ids = groups.join(least, "component").select("set_id", "component_id")
     full = join.sets.where("n_shingles > 0").join(ids, "set_id")
+    columns = ("id", "n_shingles", "set_id", "component_id")
     alone = join.sets.where("n_shingles = 0").withColumn("component_id", F.col("id"))
-    return (full.unionByName(alone)
-            .select(F.col("id").alias(id_col), "n_shingles", "set_id", "component_id"))
+    found = join.scratch.keep(full.select(*columns).union(alone.select(*columns)), "found")
+    join.scratch.drop("sets", "matrix", *join.names)
+    return found.withColumnRenamed("id", id_col)
 
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -252,8 +256,7 @@ def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with one row of each group of similar texts, that with the
     smallest id. Texts without words are no copies of each other and all stay.
     """
-    found = Scratch(docs.sparkSession, "near-copies").keep(
-        similar_documents(docs, id_col, text_col, size, percent).withColumnRenamed(id_col, "id"), "found")
+    found = similar_documents(docs, id_col, text_col, size, percent).withColumnRenamed(id_col, "id")
     first = F.col("id").eqNullSafe(F.col("component_id"))
     dropped = bounded_broadcast(found.where(~first).select("id", "set_id").distinct())
     repeated = (found.where(first & (F.col("n_shingles") > 0)).groupBy("id", "set_id").count()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import bpe, decontamination, embeddings, html, jaccard, language, language_model, quality, toxicity, warc
-from carelake.session import work_location
+from carelake.llm.scratch import Scratch
 from carelake.sources.tables import read_raw_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -83,9 +83,11 @@ def archive_pages_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store all pages as web archives with one gzip member per record, and
     return the index that is read from them. The files stay under the session's
     checkpoint folder."""
-    root = work_location(spark, "page-archives", fresh=True)
+    scratch = Scratch(spark, "page-archives")
+    root = scratch.root
     warc.write_archives(read_raw_table(spark, input_dir, "pages"), f"{root}/raw")
     warc.normalise_archives(spark, f"{root}/raw", f"{root}/archives")
+    scratch.drop("raw")
     return warc.index_archives(spark, f"{root}/archives", f"{root}/index").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file", "offset", "length")
 
