@@ -19,3 +19,7 @@ def test_job_matches_statement(spark, sf_small, odd_dir, name):
     statement = sql.statement(name)
     for folder in (sf_small, odd_dir):
         assert_matches_sql(job(spark, folder, **OPTIONS.get(name, {})), statement, folder)
+
+
+def test_stored_marts_pass_the_same_tests(spark, sf_small):
+    assert_matches_sql(jobs.build_and_test_marts_job(spark, sf_small), sql.statement("quality_report"), sf_small)
