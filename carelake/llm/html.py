@@ -3,7 +3,8 @@
 Sites build pages from templates. Every element outside a page's article is
 hashed with all it contains, and the hashes are counted per host: a subtree
 that recurs across many different pages of a host is part of its template and
-is deleted. Elements whose tag, role or class says that they are no article
+is deleted. The hash of an element around an article covers the article too, so
+a page's frame is no template because of its menus. Elements whose tag, role or class says that they are no article
 text (menus, adverts, forms, comments and so on) are deleted as well, which
 also covers hosts with few pages. Inside an article nothing is taken for a
 template, since articles may quote the same passage.
@@ -59,7 +60,7 @@ class _Element:
     def __init__(self, tag, dropped, inside, first, first_inside):
         self.tag, self.dropped, self.inside = tag, dropped, inside
         self.first, self.first_inside = first, first_inside
-        self.parts = [tag]
+        self.parts = [tag]  # of what its hash covers: all that is in it
 
 
 class Page(HTMLParser):
@@ -93,10 +94,12 @@ class Page(HTMLParser):
             if element.tag not in INLINE:
                 self._end_block()
             self.open.pop()
-            if not element.inside and len(element.parts) > 1 and element.tag not in WHOLE_PAGE:
+            if len(element.parts) > 1 and element.parts is not self.open[-1].parts:
                 digest = xxhash.xxh64_intdigest("\0".join(element.parts)) - (1 << 63)
-                self.subtrees.add(digest)
                 self.open[-1].parts.append(str(digest))
+                if element.inside or element.tag in WHOLE_PAGE:
+                    continue
+                self.subtrees.add(digest)
                 if digest in self.templates:
                     self._end_block()
                     del self.blocks[element.first:], self.article_blocks[element.first_inside:]
@@ -123,8 +126,12 @@ class Page(HTMLParser):
                    or (tag not in WHOLE_PAGE and not words.isdisjoint(COMMENT_WORDS if tag in ARTICLE else NO_TEXT_WORDS)))
         if tag not in INLINE or dropped != parent.dropped:
             self._end_block()
-        self.open.append(_Element(tag, dropped, not dropped and (parent.inside or tag in ARTICLE),
-                                  len(self.blocks), len(self.article_blocks)))
+        element = _Element(tag, dropped, not dropped and (parent.inside or tag in ARTICLE),
+                           len(self.blocks), len(self.article_blocks))
+        if parent.inside and element.inside:  # an article is hashed as one
+            parent.parts.append(tag)
+            element.parts = parent.parts
+        self.open.append(element)
 
     def handle_endtag(self, tag):
         for depth in range(len(self.open) - 1, 0, -1):
@@ -142,7 +149,7 @@ class Page(HTMLParser):
             return
         if not element.dropped:
             self.text.append(data)
-        if not element.inside and not data.isspace():
+        if not data.isspace():
             element.parts.append(data)
 
     def main_text(self) -> str:

@@ -34,6 +34,14 @@ def test_templates_of_a_host_are_deleted(spark):
     assert html.main_text(table.limit(0)).count() == 0
 
 
+def test_articles_in_a_common_frame_stay(spark):
+    # Made up for the test: all that a host's pages have is in one element.
+    page = "<title>{0}</title><div id=page><nav>Menu</nav><{1}><p>Story {0}</p></{1}><footer>Terms</footer></div>"
+    rows = [(i, f"http://{tag}/", page.format(i, tag)) for i in range(8) for tag in ("article", "main")]
+    out = html.main_text(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    assert sorted((r["page_id"], r["text"]) for r in out.collect()) == [(i, f"Story {i}") for i in range(8) for _ in "ab"]
+
+
 def test_pages_give_their_articles(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     pages = {r["page_id"]: r["html"] for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
