@@ -6,7 +6,10 @@ that recurs across many different pages of a host is part of its template and
 is deleted. The hash of an element around an article covers the article too, so
 a page's frame is no template because of its menus. Elements whose tag, role or class says that they are no article
 text (menus, adverts, forms, comments and so on) are deleted as well, which
-also covers hosts with few pages. Inside an article nothing is taken for a
+also covers hosts with few pages. A class, role or id says so as a whole name:
+``site-footer`` does, ``has-sidebar`` and ``related-work`` do not. Articles in an
+element with such a class are kept, unless it holds comments; when a page has
+other articles, those are its text. Inside an article nothing is taken for a
 template, since articles may quote the same passage.
 
 A page with an ``article`` or ``main`` element has its text there; for other
@@ -21,6 +24,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -46,6 +50,12 @@ NO_TEXT_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "ba
                  "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
                  "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
 COMMENT_WORDS = {"comment", "comments"}
+# Words for places and boxes, which leave a name's meaning as it is.
+BOX_WORDS = {"area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content", "fixed",
+             "form", "global", "inner", "item", "items", "left", "link", "links", "list", "main", "outer", "page",
+             "panel", "posts", "primary", "right", "secondary", "section", "site", "slot", "top", "wrap", "wrapper"}
+# Elements whose ids are mostly targets of links to the text below.
+ANCHORS = {"h1", "h2", "h3", "h4", "h5", "h6", "section"}
 WHOLE_PAGE = {"html", "body", "main"}
 ARTICLE = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -54,11 +64,37 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
           "sup", "time", "tt", "u", "var", "wbr", "br"}
 
 
+# Why an element's text is dropped: for its class, which spares articles in it, or for good.
+BY_CLASS, FOR_GOOD = 1, 2
+
+
+@lru_cache(1 << 16)
+def _meaning(name: str) -> int:
+    """What a class, role or id says of its element's text."""
+    words = set(re.split(r"[\W\d_]+", name.lower())) - {""} - BOX_WORDS
+    if not words or not words <= NO_TEXT_WORDS:
+        return 0
+    return BY_CLASS if words.isdisjoint(COMMENT_WORDS) else FOR_GOOD
+
+
+def _named(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> int:
+    """What an element's names say of its text."""
+    found = 0
+    for name, value in attrs:
+        if value and name in ("class", "role"):
+            found = max(found, *map(_meaning, value.split()), 0)
+        elif value and name == "id":
+            meaning = _meaning(value)
+            if meaning == FOR_GOOD and tag not in ANCHORS - {"section"} or not in_article and tag not in ANCHORS:
+                found = max(found, meaning)
+    return found if tag not in ARTICLE or found == FOR_GOOD else 0
+
+
 class _Element:
-    __slots__ = ("tag", "dropped", "inside", "first", "first_inside", "parts")
+    __slots__ = ("tag", "dropped", "inside", "spared", "first", "first_inside", "parts")
 
-    def __init__(self, tag, dropped, inside, first, first_inside):
-        self.tag, self.dropped, self.inside = tag, dropped, inside
+    def __init__(self, tag, dropped, inside, spared, first, first_inside):
+        self.tag, self.dropped, self.inside, self.spared = tag, dropped, inside, spared
         self.first, self.first_inside = first, first_inside
         self.parts = [tag]  # of what its hash covers: all that is in it
 
@@ -75,7 +111,7 @@ class Page(HTMLParser):
         self.subtrees: set[int] = set()
         self.title = ""
         self.text: list[str] = []
-        self.open = [_Element("", False, False, 0, 0)]
+        self.open = [_Element("", 0, False, False, 0, 0)]
         self.feed(html)
         self.close()
         self._close_to(0)
@@ -86,7 +122,8 @@ class Page(HTMLParser):
             block = " ".join("".join(self.text).split())
             self.text = []
             if block:
-                (self.article_blocks if self.open[-1].inside else self.blocks).append(block)
+                element = self.open[-1]
+                (self.article_blocks if element.inside and not element.spared else self.blocks).append(block)
 
     def _close_to(self, depth: int) -> None:
         while len(self.open) > max(1, depth):
@@ -119,14 +156,17 @@ class Page(HTMLParser):
         if tag in VOID:
             return
         parent = self.open[-1]
-        words = {w for name, value in attrs if name in ("role", "class", "id") and value
-                 for w in re.split(r"[^a-z0-9]+", value.lower())}
-        dropped = (parent.dropped or tag in NO_TEXT or (tag in NO_TEXT_OUTSIDE and not parent.inside)
-                   or any(name == "hidden" for name, _ in attrs)
-                   or (tag not in WHOLE_PAGE and not words.isdisjoint(COMMENT_WORDS if tag in ARTICLE else NO_TEXT_WORDS)))
+        dropped = parent.dropped
+        if (tag in NO_TEXT or (tag in NO_TEXT_OUTSIDE and not parent.inside) or any(name == "hidden" for name, _ in attrs)):
+            dropped = FOR_GOOD
+        elif attrs and tag not in WHOLE_PAGE:
+            dropped = max(dropped, _named(tag, attrs, parent.inside))
+        spared = parent.spared
+        if dropped == BY_CLASS and tag in ARTICLE:
+            dropped, spared = 0, True
         if tag not in INLINE or dropped != parent.dropped:
             self._end_block()
-        element = _Element(tag, dropped, not dropped and (parent.inside or tag in ARTICLE),
+        element = _Element(tag, dropped, not dropped and (parent.inside or tag in ARTICLE), spared,
                            len(self.blocks), len(self.article_blocks))
         if parent.inside and element.inside:  # an article is hashed as one
             parent.parts.append(tag)

@@ -19,6 +19,17 @@ def test_article_text_only():
     assert len(html.Page("<div>" * 3000 + "deep").main_text()) == 4
 
 
+def test_names_drop_only_what_they_name():
+    article = "<article><h2 id='related-work'>Related</h2><section id='search-methods'>A<h3 id='search'>B</h3></section></article>"
+    for name in ("content has-sidebar", "sidebar", "related-work"):
+        assert html.Page(f"<div class='{name}'>{article}</div>").main_text() == "Related\nA\nB"
+    assert html.Page(f"<div class='promo'><article>Teaser</article></div>{article}").main_text() == "Related\nA\nB"
+    assert html.Page(f"{article}<div class='comments'><article>Me too</article></div>").main_text() == "Related\nA\nB"
+    page = "<div class='site-footer'>x</div><div id='left-sidebar'>x</div><div class='has-sidebar'>Text</div>"
+    assert html.Page(page).main_text() == "Text"
+    assert html.Page("<div>Story</div><div class='related'><article>Teaser</article></div>").main_text() == "Story\nTeaser"
+
+
 def test_templates_of_a_host_are_deleted(spark):
     # Made up for the test: a host without telling tags or classes.
     page = "<title>{0}</title><div><span>Our site</span></div><div><p>Story {0}</p></div><div>Terms</div>"
