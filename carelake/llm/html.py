@@ -13,8 +13,10 @@ other articles, those are its text. Inside an article nothing is taken for a
 template, since articles may quote the same passage.
 
 A page with an ``article`` or ``main`` element has its text there; for other
-pages all that is left is the text. Copies of a page, told by equal titles,
-count once, so that their text is not taken for a template.
+pages all that is left is the text. A ``main`` element without an article is one
+itself; what stands beside an article in it is text unless it is a template's.
+Pages with the same text count once, and what is only on pages of one title is
+no template on a host with several, so that copies of a page keep their text.
 
 Defined results: NULL, empty and textless pages have empty text. A page
 without a host belongs to a host of its own. Every row gets its own result.
@@ -91,12 +93,18 @@ def _named(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> i
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "inside", "spared", "first", "first_inside", "parts")
+    __slots__ = ("tag", "dropped", "inside", "spared", "first", "first_inside", "parts", "article", "main", "holds",
+                 "found", "text_at")
 
     def __init__(self, tag, dropped, inside, spared, first, first_inside):
         self.tag, self.dropped, self.inside, self.spared = tag, dropped, inside, spared
         self.first, self.first_inside = first, first_inside
         self.parts = [tag]  # of what its hash covers: all that is in it
+        self.article = False  # it is or is in an article
+        self.main = None  # the main element around it, if no article is between them
+        self.holds = False  # of a main element: it has an article
+        self.found = []  # of a main element: hashes in it and their blocks, until it is known whether it has an article
+        self.text_at = 0  # pieces of the current block before it
 
 
 class Page(HTMLParser):
@@ -111,6 +119,8 @@ class Page(HTMLParser):
         self.subtrees: set[int] = set()
         self.title = ""
         self.text: list[str] = []
+        self.running = False  # the current block has text outside of inline elements
+        self.repeated: list[slice] = []  # pieces of the current block that are a template's inline elements
         self.open = [_Element("", 0, False, False, 0, 0)]
         self.feed(html)
         self.close()
@@ -119,8 +129,11 @@ class Page(HTMLParser):
 
     def _end_block(self) -> None:
         if self.text:
+            if not self.running:  # a row of links, say; sentences stay whole
+                for pieces in reversed(self.repeated):
+                    self.text[pieces] = [" "] * len(self.text[pieces])
             block = " ".join("".join(self.text).split())
-            self.text = []
+            self.text, self.running, self.repeated = [], False, []
             if block:
                 element = self.open[-1]
                 (self.article_blocks if element.inside and not element.spared else self.blocks).append(block)
@@ -134,12 +147,30 @@ class Page(HTMLParser):
             if len(element.parts) > 1 and element.parts is not self.open[-1].parts:
                 digest = xxhash.xxh64_intdigest("\0".join(element.parts)) - (1 << 63)
                 self.open[-1].parts.append(str(digest))
-                if element.inside or element.tag in WHOLE_PAGE:
+                if element.tag == "main":
+                    self._end_main(element)
+                elif element.article or element.tag in WHOLE_PAGE:
                     continue
-                self.subtrees.add(digest)
-                if digest in self.templates:
-                    self._end_block()
-                    del self.blocks[element.first:], self.article_blocks[element.first_inside:]
+                elif element.main:
+                    element.main.found.append((digest, element.first, element.first_inside, len(self.blocks),
+                                               len(self.article_blocks)))
+                else:
+                    self.subtrees.add(digest)
+                    if digest in self.templates and element.tag in INLINE:
+                        self.repeated.append(slice(element.text_at, len(self.text)))
+                    elif digest in self.templates:
+                        del self.blocks[element.first:], self.article_blocks[element.first_inside:]
+
+    def _end_main(self, main: _Element) -> None:
+        """Look for templates beside the articles of a main element that has some."""
+        if main.holds:
+            self.subtrees.update(found[0] for found in main.found)
+            last = len(self.blocks), len(self.article_blocks)
+            for digest, first, first_inside, end, end_inside in reversed(main.found):
+                if digest in self.templates and (first < last[0] or first_inside < last[1]):
+                    # Of elements within each other the outer one comes first here.
+                    del self.blocks[first:end], self.article_blocks[first_inside:end_inside]
+                    last = first, first_inside
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
@@ -168,7 +199,15 @@ class Page(HTMLParser):
             self._end_block()
         element = _Element(tag, dropped, not dropped and (parent.inside or tag in ARTICLE), spared,
                            len(self.blocks), len(self.article_blocks))
-        if parent.inside and element.inside:  # an article is hashed as one
+        element.text_at = len(self.text)
+        element.article = parent.article or (tag == "article" and not dropped)
+        around = parent if parent.tag == "main" else parent.main
+        if not element.article:
+            element.main = around
+        elif not parent.article:
+            while around:
+                around.holds, around = True, around.main
+        if parent.article and element.inside:  # an article is hashed as one
             parent.parts.append(tag)
             element.parts = parent.parts
         self.open.append(element)
@@ -189,6 +228,7 @@ class Page(HTMLParser):
             return
         if not element.dropped:
             self.text.append(data)
+            self.running |= element.tag not in INLINE and not data.isspace()
         if not data.isspace():
             element.parts.append(data)
 
@@ -197,26 +237,29 @@ class Page(HTMLParser):
 
 
 def _describe(pages: DataFrame) -> DataFrame:
-    """Rows ``(host, page, title, subtree)`` for all elements outside of articles."""
+    """Rows ``(host, page, title, content, subtree)`` for all elements outside of articles."""
 
-    @F.arrow_udf("title bigint, subtrees array<bigint>")
+    @F.arrow_udf("title bigint, content bigint, subtrees array<bigint>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             parsed = [Page(t.as_py()) for t in texts]
             yield pa.StructArray.from_arrays(
-                [pa.array([xxhash.xxh64_intdigest(p.title) - (1 << 63) for p in parsed], pa.int64()),
-                 pa.array([list(p.subtrees) for p in parsed], pa.list_(pa.int64()))], ["title", "subtrees"])
+                [pa.array([xxhash.xxh64_intdigest(p.title or p.main_text()) - (1 << 63) for p in parsed], pa.int64()),
+                 pa.array([xxhash.xxh64_intdigest(p.main_text()) - (1 << 63) for p in parsed], pa.int64()),
+                 pa.array([list(p.subtrees) for p in parsed], pa.list_(pa.int64()))], ["title", "content", "subtrees"])
 
     return (pages.select("host", "page", describe("html").alias("d"))
-            .select("host", "page", "d.title", F.explode("d.subtrees").alias("subtree")))
+            .select("host", "page", "d.title", "d.content", F.explode("d.subtrees").alias("subtree")))
 
 
 def template_subtrees(elements: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
     """Rows ``(host, subtree)`` that recur across many pages of the host."""
-    hosts = elements.groupBy("host").agg(F.count_distinct("title").alias("all_pages"))
-    counts = elements.groupBy("host", "subtree").agg(F.count_distinct("title").alias("pages"))
+    several = F.min("title") < F.max("title")
+    hosts = elements.groupBy("host").agg(F.count_distinct("content").alias("all_pages"), several.alias("titles_differ"))
+    counts = elements.groupBy("host", "subtree").agg(F.count_distinct("content").alias("pages"), several.alias("several"))
     return (counts.where(F.col("pages") >= least_pages).join(hosts, "host")
-            .where(F.col("pages") >= least_share * F.col("all_pages")).select("host", "subtree"))
+            .where((F.col("pages") >= least_share * F.col("all_pages")) & (F.col("several") | ~F.col("titles_differ")))
+            .select("host", "subtree"))
 
 
 def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", output_col: str = "text") -> DataFrame:

@@ -53,6 +53,29 @@ def test_articles_in_a_common_frame_stay(spark):
     assert sorted((r["page_id"], r["text"]) for r in out.collect()) == [(i, f"Story {i}") for i in range(8) for _ in "ab"]
 
 
+def test_templates_without_telling_titles_and_beside_articles(spark):
+    # Made up for the test.
+    plain = "{1}<div>Our site</div><div><p>Story {0}</p></div><p>By <b>Ann</b></p><div><a>Home</a> <a>Page {0}</a></div>"
+    main = ("<title>{0}</title><main><h1>Head {0}</h1><div>Links</div><article><div>Quote</div>Story {0}</article>"
+            "<div><div>Notice</div></div></main>")
+    copy = "<title>{1}</title><div>Our site</div><div>Long story</div><div>Seen {0} times</div>"
+    rows = [(i, f"http://{host}/", page.format(i, title)) for i in range(8) for host, page, title in
+            (("untitled", plain, ""), ("same", plain, "<title>Site</title>"), ("main", main, ""), ("copies", copy, "A"))]
+    rows += [(9, "http://copies/", copy.format(9, "B").replace("Long", "Other"))]
+    out = html.main_text(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    got = {(r["url"][7:-1], r["page_id"]): r["text"] for r in out.collect()}
+    for i in range(8):
+        assert got["untitled", i] == got["same", i] == f"Story {i}\nPage {i}"
+        assert got["main", i] == f"Head {i}\nQuote\nStory {i}"
+        assert got["copies", i] == f"Long story\nSeen {i} times"
+
+
+def test_main_without_an_article_is_one():
+    page = "<main><div>Quote</div><p>Story</p></main>"
+    assert not html.Page(page).subtrees
+    assert len(html.Page(page.replace("Story", "<article>Story</article>")).subtrees) == 1
+
+
 def test_pages_give_their_articles(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     pages = {r["page_id"]: r["html"] for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
