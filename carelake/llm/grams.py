@@ -33,3 +33,21 @@ def gram_buckets(text: str, sizes: range, bits: int) -> Iterator[np.ndarray]:
             if size in sizes:
                 mixed = (hashed[:starts] ^ (hashed[:starts] >> np.uint32(15))) * np.uint32(0x9E3779B1 + 2 * size)
                 yield mixed >> np.uint32(32 - bits)
+
+
+def gram_hashes(text: str, sizes: range) -> Iterator[np.ndarray]:
+    """64-bit hashes of the n-grams that :func:`gram_buckets` gives buckets of."""
+    text = " " + " ".join(text.lower().split()) + " "
+    longest = sizes[-1]
+    for start in range(0, len(text), PIECE_CHARS):
+        piece = text[start:start + PIECE_CHARS + longest - 1]
+        chars = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        starts = min(PIECE_CHARS, len(text) - start)
+        hashed = np.zeros(len(chars), np.uint64)
+        for size in range(1, longest + 1):
+            if len(chars) < size:
+                break
+            hashed = hashed[:len(chars) - size + 1] * np.uint64(0x9E3779B97F4A7C15) + chars[size - 1:]
+            if size in sizes:
+                mixed = hashed[:starts] ^ (hashed[:starts] >> np.uint64(31))
+                yield mixed * np.uint64(0xBF58476D1CE4E5B9 + 2 * size)

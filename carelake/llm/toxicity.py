@@ -3,7 +3,9 @@
 The model is a linear classifier over character n-grams, present or absent in
 the text, each scaled by its naive Bayes log-count ratio: how much more often
 toxic examples contain it than others. A logistic regression then weights the
-scaled features. N-grams across word borders catch insults whatever surrounds
+scaled features. Hash buckets only narrow down which n-grams to count; features
+are told by their 64-bit hashes, so a long text has no more of them than it
+contains. N-grams across word borders catch insults whatever surrounds
 them, also with punctuation or letters attached.
 
 Defined results: NULL and empty texts have no features and get the score of the
@@ -21,42 +23,61 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.grams import gram_buckets
+from carelake.llm.grams import gram_hashes
 from carelake.llm.linear import minimise, sigmoid
 from carelake.llm.scratch import Scratch
 from carelake.operators.joins import bounded_broadcast
 
 GRAM_SIZES = range(4, 9)
 BITS = 20
-# N-gram buckets that tell the classes apart best; the others are left out.
+# N-grams that tell the classes apart best; the others are left out. They are
+# chosen among those in the buckets that do so best.
 FEATURES = 8192
+CANDIDATES = 2 * FEATURES
+_HELD = 2_000_000  # n-grams counted at a time within a task
 # Labelled documents that a model is fitted on, about; with more, an even
 # sample by a hash of their ids is taken.
 EXAMPLES = 20_000
 
 
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - BITS)).astype(np.int64)
+
+
 def _buckets(text: str | None) -> np.ndarray:
     """Distinct n-gram buckets of a text."""
     met = np.zeros(1 << BITS, bool)
-    for found in gram_buckets(text or "", GRAM_SIZES, BITS):
-        met[found] = True
+    for found in gram_hashes(text or "", GRAM_SIZES):
+        met[_bucket(found)] = True
     return np.flatnonzero(met)
 
 
+def _grams_in(text: str | None, wanted: np.ndarray) -> np.ndarray:
+    """Distinct n-gram hashes of a text that are in wanted buckets."""
+    return np.unique(np.concatenate([np.empty(0, np.uint64)] + [
+        np.unique(found[wanted[_bucket(found)]]) for found in gram_hashes(text or "", GRAM_SIZES)]))
+
+
 @dataclass
 class ToxicityModel:
-    """Features by bucket, and what a present feature adds to a text's score."""
+    """Features by hash, and what a present feature adds to a text's score."""
 
-    position: np.ndarray  # bucket -> feature, or -1
+    hashes: np.ndarray  # sorted
     ratios: np.ndarray
     weights: np.ndarray
     intercept: float
 
+    def __post_init__(self):
+        self.wanted = np.zeros(1 << BITS, bool)
+        self.wanted[_bucket(self.hashes)] = True
+
     def features(self, text: str | None) -> np.ndarray:
-        met = np.zeros(len(self.ratios) + 1, bool)  # the last one takes all other buckets
-        for found in gram_buckets(text or "", GRAM_SIZES, BITS):
-            met[self.position[found]] = True
-        return np.flatnonzero(met[:-1])
+        met = np.zeros(len(self.hashes), bool)
+        for found in gram_hashes(text or "", GRAM_SIZES) if len(met) else ():
+            found = found[self.wanted[_bucket(found)]]
+            at = np.minimum(np.searchsorted(self.hashes, found), len(met) - 1)
+            met[at[self.hashes[at] == found]] = True
+        return np.flatnonzero(met)
 
     def score(self, text: str | None) -> float:
         """Probability that a text is toxic."""
@@ -67,15 +88,12 @@ class ToxicityModel:
         return float(sigmoid(ratios @ self.weights[present] / np.sqrt(ratios @ ratios) + self.intercept))
 
 
-def choose_features(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> ToxicityModel:
-    """A model without weights, from the number of examples of each class that
-    contain each bucket."""
+def most_telling(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int, most: int) -> np.ndarray:
+    """Places of the counts that tell the classes apart best by their log-count
+    ratios. The counts are of examples of each class."""
     ratios = np.log((toxic + 1) / (n_toxic + 2)) - np.log((clean + 1) / (n_clean + 2))
-    best = np.argsort(-np.abs(ratios) * np.sqrt(toxic + clean), kind="stable")[:FEATURES]
-    best = best[(toxic + clean)[best] > 0]
-    position = np.full(len(ratios), -1, np.int32)
-    position[best] = np.arange(len(best))
-    return ToxicityModel(position, ratios[best] + 1e-12, np.zeros(len(best)), 0.0)
+    best = np.argsort(-np.abs(ratios) * np.sqrt(toxic + clean), kind="stable")[:most]
+    return best[(toxic + clean)[best] > 0]
 
 
 def fit_weights(model: ToxicityModel, features: list[np.ndarray], labels: np.ndarray, penalty: float = 1e-4,
@@ -95,7 +113,7 @@ def fit_weights(model: ToxicityModel, features: list[np.ndarray], labels: np.nda
         return np.append(np.bincount(feature, values * wrong[doc], width), wrong.sum()) + penalty * np.append(at[:-1], 0)
 
     at = minimise(slope, np.zeros(width + 1), steps, 0.5)
-    return ToxicityModel(model.position, model.ratios, at[:-1], float(at[-1]))
+    return ToxicityModel(model.hashes, model.ratios, at[:-1], float(at[-1]))
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,6 +125,25 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_arrays([met, counts[1][met], counts[0][met]], ["bucket", "toxic", "clean"])
 
 
+def _count_grams(wanted: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(held: tuple[list[np.ndarray], list[np.ndarray]]) -> pa.RecordBatch:
+        clean, toxic = (np.concatenate([np.empty(0, np.uint64), *part]) for part in held)
+        grams, at = np.unique(np.concatenate([clean, toxic]), return_inverse=True)
+        return pa.RecordBatch.from_arrays(
+            [grams.view(np.int64), np.bincount(at[len(clean):], minlength=len(grams)),
+             np.bincount(at[:len(clean)], minlength=len(grams))], ["gram", "toxic", "clean"])
+
+    held, total = ([], []), 0
+    for batch in batches:
+        for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
+            held[label].append(_grams_in(text.as_py(), wanted))
+            total += len(held[label][-1])
+            if total > _HELD:
+                yield counted(held)
+                held, total = ([], []), 0
+    yield counted(held)
+
+
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         label_col: str = "toxic", examples: int = EXAMPLES) -> ToxicityModel:
     """A model learnt from the labelled documents: rows of ``labels`` whose
@@ -122,13 +159,25 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     sizes = {row["label"]: row["count"] for row in chosen.groupBy("label").count().collect()}
     if len(sizes) < 2:
         share = float(sum(sizes) if sizes else 0)
-        return ToxicityModel(np.full(1 << BITS, -1, np.int32), np.empty(0), np.empty(0), (share - 0.5) * 2000)
+        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), np.empty(0), (share - 0.5) * 2000)
     found = (chosen.mapInArrow(_count_buckets, "bucket bigint, toxic bigint, clean bigint")
              .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toArrow())
     counts = np.zeros((2, 1 << BITS))
     for row, name in enumerate(("clean", "toxic")):
         counts[row][found.column("bucket").to_numpy()] = found.column(name).to_numpy()
-    model = choose_features(counts[1], counts[0], sizes[1], sizes[0])
+    wanted = np.zeros(1 << BITS, bool)
+    wanted[most_telling(counts[1], counts[0], sizes[1], sizes[0], CANDIDATES)] = True
+    candidates = spark.sparkContext.broadcast(wanted)
+    grams = scratch.keep(chosen.mapInArrow(lambda batches: _count_grams(candidates.value, batches),
+                                           "gram bigint, toxic bigint, clean bigint")
+                         .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "grams")
+    # The order of most_telling, taken over a table.
+    ratio = (F.log((F.col("toxic") + 1) / (sizes[1] + 2)) - F.log((F.col("clean") + 1) / (sizes[0] + 2)))
+    best = (grams.orderBy(F.desc(F.abs(ratio) * F.sqrt(F.col("toxic") + F.col("clean"))), "gram").limit(FEATURES)
+            .select("gram", ratio.alias("ratio")).toArrow())
+    hashes = best.column("gram").to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    model = ToxicityModel(hashes[order], best.column("ratio").to_numpy()[order] + 1e-12, np.zeros(len(order)), 0.0)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("binary")
@@ -137,7 +186,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
             yield pa.array((shared.value.features(t.as_py()).astype("<u2").tobytes() for t in texts), pa.binary())
 
     table = chosen.select("label", present(F.col("text")).alias("features")).toArrow()
-    scratch.drop("chosen")
+    scratch.drop("chosen", "grams")
     features = [np.frombuffer(f.as_py(), "<u2") for f in table.column("features")]
     return fit_weights(model, features, table.column("label").to_numpy())
 

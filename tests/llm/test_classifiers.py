@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from carelake.llm import jobs, language, toxicity
@@ -48,6 +49,19 @@ def test_toxic_words_are_learnt_and_found_in_any_surroundings(spark):
     assert toxicity.fit(table, labels.limit(0)).score("any text") == 0
 
 
+def test_long_texts_have_only_the_features_they_contain(spark):
+    # Made up for the test: random letters, with an insult in every fourth text.
+    rng = np.random.default_rng(5)
+    draw = lambda n: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz     "), n))
+    table = spark.createDataFrame([(i, draw(300) + (" blithering nitwit" if i % 4 == 0 else "")) for i in range(200)],
+                                  "doc_id int, text string")
+    model = toxicity.fit(table, table.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic"))
+    long = draw(2_000_000)
+    present = set(model.features(long + " blithering nitwit")) - set(model.features(long))
+    grams = {" blithering nitwit "[i:i + n] for n in toxicity.GRAM_SIZES for i in range(20 - n)}
+    assert len(present) > 0.8 * len(grams - {g for g in grams if g in long})
+
+
 def test_held_out_toxicity(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     found = jobs.toxicity_report_job(spark, folder).where("held_out")
