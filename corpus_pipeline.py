@@ -27,9 +27,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFram
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Documents in one of the corpus's languages; texts without letters go."""
+    """Documents in one of the corpus's languages; texts without letters and those
+    that fit none of the languages go."""
     model = language.fit(docs)
-    return docs.where(language.language(docs, model)["lang_pred"] != language.UNDETERMINED)
+    return docs.where(language.in_known_language(docs, model, language.fit_bounds(docs, model)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:

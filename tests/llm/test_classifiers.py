@@ -3,6 +3,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from carelake.llm import jobs, language, toxicity
 
 ODD = [(1, None), (2, ""), (3, " 12 !?"), (4, "the cat and the dog"), (4, "the cat and the dog"),
@@ -30,6 +31,16 @@ def test_odd_texts_and_nothing_to_learn(spark):
     assert {r[0]["lang_pred"] for r in docs.select(language.language(docs, nothing)).collect()} == {"und"}
 
 
+def test_texts_in_no_known_language_are_dropped(spark, data_root):
+    # Made up for the test: a language that the corpus does not have, and junk.
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("text", "lang")
+    docs = docs.where("lang IS NOT NULL AND text RLIKE '[a-z]'")
+    other = [("Быстрая лиса прыгает через ленивую собаку. " * 9, None), ("x 93 #$% 88 @@ 1 2 ~~ 77 ^^ 4 " * 9, None)]
+    kept = corpus_pipeline.drop_unknown_language(spark, docs.union(spark.createDataFrame(other, docs.schema)), "")
+    assert kept.where("lang IS NULL").count() == 0
+    assert kept.count() == docs.count()
+
+
 def test_toxic_words_are_learnt_and_found_in_any_surroundings(spark):
     # Made up for the test.
     plain = [f"w{i} a{i % 7} quiet{i % 5} text about w{i * 7 % 31}" for i in range(200)]
