@@ -234,6 +234,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``component_id``, the smallest id that can be reached over links between
     texts whose shared shingles are ``percent`` of all their shingles or more.
     """
+    return _grouped(docs, id_col, text_col, size, percent, "component_id").withColumnRenamed("id", id_col)
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int, group: str) -> DataFrame:
+    """Rows ``(id, n_shingles, set_id)`` and either ``component_id`` or ``component``,
+    which differs between components also where ids are missing or shared."""
     join = _Join(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), size, percent)
     for turn in range(_STARS):
         join.link(join.star(turn), f"star{turn}")
@@ -242,25 +248,28 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     groups = (sets.join(join.components().withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
     least = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    ids = groups.join(least, "component").select("set_id", "component_id")
+    ids = groups.join(least, "component") if group == "component_id" else groups
+    ids = ids.select("set_id", group)
     full = join.sets.where("n_shingles > 0").join(ids, "set_id")
-    columns = ("id", "n_shingles", "set_id", "component_id")
-    alone = join.sets.where("n_shingles = 0").withColumn("component_id", F.col("id"))
+    columns = ("id", "n_shingles", "set_id", group)
+    alone = join.sets.where("n_shingles = 0").withColumn(group, F.col("id" if group == "component_id" else "set_id"))
     found = join.scratch.keep(full.select(*columns).union(alone.select(*columns)), "found")
     join.scratch.drop("sets", "matrix", *join.names)
-    return found.withColumnRenamed("id", id_col)
+    return found
 
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one row of each group of similar texts, that with the
-    smallest id. Texts without words are no copies of each other and all stay.
+    smallest id (missing ones last; of texts that share it, any one). Texts without words are no copies of each other and all stay.
     """
-    found = similar_documents(docs, id_col, text_col, size, percent).withColumnRenamed(id_col, "id")
-    first = F.col("id").eqNullSafe(F.col("component_id"))
-    dropped = bounded_broadcast(found.where(~first).select("id", "set_id").distinct())
-    repeated = (found.where(first & (F.col("n_shingles") > 0)).groupBy("id", "set_id").count()
-                .where("count > 1").select("id", "set_id"))
+    found = _grouped(docs, id_col, text_col, size, percent, "component").where("n_shingles > 0")
+    place = F.struct(F.col("id").isNull().alias("missing"), "id", "set_id")
+    first = (found.groupBy("component").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+             .where("first < last").select("component", "first"))
+    dropped = bounded_broadcast(found.join(bounded_broadcast(first), "component").where(place != F.col("first"))
+                                .select("id", "set_id").distinct())
+    repeated = found.groupBy("id", "set_id").count().where("count > 1").select("id", "set_id")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("row_id"),
                        shingle_set(F.col(text_col), size)["set_id"].alias("row_set"))
     same = F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_set") == F.col("set_id"))

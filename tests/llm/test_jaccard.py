@@ -65,3 +65,13 @@ def test_one_document_of_each_group_stays(spark):
     blank = [d for d in docs if not shingles(d[1], 5)]
     assert len(got) == len({c for _, n, c in found if n}) + len(blank)
     assert {d for d, _ in got} == {c for _, _, c in found}
+
+
+def test_one_of_each_group_stays_when_ids_are_shared_or_missing(spark):
+    # Made up for the test: two groups of near copies, whose ids do not tell them apart.
+    texts = [" ".join(f"{group}{i}" for i in range(100)) + f" end{n}" for group in "ab" for n in range(3)]
+    for ids in ([None] * 6, [7] * 6, [None, 7, 7, 7, None, None]):
+        docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id int, text string")
+        kept = jaccard.without_near_copies(docs).collect()
+        assert sorted(r["text"][0] for r in kept) == ["a", "b"]
+        assert ids[1] is None or {r["doc_id"] for r in kept} == {7}
