@@ -9,12 +9,14 @@ whole tables and return one row per input row unless they say otherwise.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, decontamination, embeddings, html, jaccard, language, language_model, quality, toxicity, warc
+from carelake.llm import (bpe, decontamination, embeddings, html, jaccard, language, language_model, quality, secret_scan,
+                          toxicity, vector_codes, warc)
 from carelake.llm.scratch import Scratch
 from carelake.sources.tables import read_raw_table
 
@@ -123,3 +125,24 @@ def language_model_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
     docs = read_raw_table(spark, input_dir, "documents").select("doc_id", "text")
     marked = docs.select("doc_id", F.coalesce(fold(7) == 2, F.lit(False)).alias("held_out"), "text")
     return language_model.score_texts(marked, docs.where(fold(7) != 2))
+
+
+def secret_spans_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in every document: how many have a known form,
+    a digest of where these are, and the places of all."""
+    found = secret_scan.find_secrets(read_raw_table(spark, input_dir, "documents"))
+    known = F.filter("spans", lambda s: s["kind"] != "random")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(secret_scan.listed(known), 256).alias("base_sha256"),
+                        secret_scan.listed(F.col("spans")).alias("spans"))
+
+
+def vector_codes_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A code of eight bytes for every embedding, what it loses, and a digest of
+    the codebooks that the codes refer to."""
+    found = vector_codes.compress(read_raw_table(spark, input_dir, "embeddings"))
+    numbers = [] if found.codebooks is None else found.codebooks.ravel().tolist()
+    digest = hashlib.sha256(",".join(map(str, numbers)).encode()).hexdigest()
+    return (vector_codes.with_label_error(found.codes)
+            .select(F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
