@@ -636,7 +636,8 @@ def directory_export_by_state_job(spark: SparkSession, input_dir: str,
                                   state: str = "CA") -> DataFrame:
     """Write the directory partitioned by state and read one state back."""
     return publish.directory_export_by_state(spark, _directory_unsorted(spark, input_dir),
-                                             _sink_location(spark, "directory_by_state"), state)
+                                             _sink_location(spark, "directory_by_state"), state,
+                                             read_raw_table(spark, input_dir, PROVIDERS).count())
 
 
 def available_jobs() -> list[str]:

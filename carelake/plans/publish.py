@@ -9,9 +9,9 @@ rather than from the raw files. Each mart replaces its previous build whole
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,13 +25,24 @@ STAGED_FOR_MARTS = ("stg_providers", "stg_taxonomy", "stg_zip_county", "stg_cens
 # files of moderate size rather than one very large file per task.
 DIRECTORY_ROWS_PER_FILE = 5_000_000
 # Folder names cannot tell an empty state from a missing one, so the directory is
-# stored with this value in place of the empty text.
+# stored with this mark in front of the empty text, and of texts that begin with it.
 EMPTY_STATE = "(empty)"
+# Rows that one task writes into the directory.
+DIRECTORY_ROWS_PER_TASK = 1_000_000
 DIRECTORY_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in marts.DIRECTORY_COLUMNS])
 
 
-def write_directory(directory: DataFrame, location: str) -> None:
-    """Write the directory with one folder per state value.
+def _folder_state(state: Column) -> Column:
+    """The folder's name for a state."""
+    return F.when((state == "") | state.startswith(EMPTY_STATE), F.concat(F.lit(EMPTY_STATE), state)).otherwise(state)
+
+
+def _state_of_folder(state: Column) -> Column:
+    return F.when(state.startswith(EMPTY_STATE), F.substring(state, len(EMPTY_STATE) + 1, 2 ** 31 - 1)).otherwise(state)
+
+
+def write_directory(directory: DataFrame, location: str, rows: int | None = None) -> None:
+    """Write the directory, of about ``rows`` rows, with one folder per state value.
 
     Rows are range-partitioned on (state, name, id) before the write: each task
     holds a contiguous slice, so a large state is spread over several tasks
@@ -40,9 +51,11 @@ def write_directory(directory: DataFrame, location: str) -> None:
     order = marts.directory_order()
     # An explicit count keeps adaptive execution from merging the ranges into
     # a few tasks that would each have to write many state folders in turn.
-    parts = int(directory.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spark = directory.sparkSession
+    parts = (int(spark.conf.get("spark.sql.shuffle.partitions", "200")) if rows is None
+             else max(spark.sparkContext.defaultParallelism, -(-rows // DIRECTORY_ROWS_PER_TASK)))
     laid_out = directory.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    laid_out = laid_out.withColumn("state", F.when(F.col("state") == "", EMPTY_STATE).otherwise(F.col("state")))
+    laid_out = laid_out.withColumn("state", _folder_state(F.col("state")))
     (laid_out.write.mode("overwrite").option("maxRecordsPerFile", DIRECTORY_ROWS_PER_FILE)
      .partitionBy("state").parquet(location))
 
@@ -53,10 +66,17 @@ def read_directory_state(spark: SparkSession, location: str, state: str) -> Data
     The declared schema keeps state as text, and the equality on the partition
     column prunes every other state's folder before any file is opened.
     """
-    df = spark.read.schema(DIRECTORY_SCHEMA).parquet(location).filter(F.col("state") == F.lit(state or EMPTY_STATE))
+    df = spark.read.schema(DIRECTORY_SCHEMA).parquet(location).filter(F.col("state") == _folder_state(F.lit(state)))
     return df.withColumn("state", F.lit(state)).select(*marts.DIRECTORY_COLUMNS)
 
 
+def read_directory(spark: SparkSession, location: str) -> DataFrame:
+    """The whole directory as :func:`write_directory` was given it. Filters on the
+    state skip folders only in :func:`read_directory_state`."""
+    df = spark.read.schema(DIRECTORY_SCHEMA).parquet(location)
+    return df.withColumn("state", _state_of_folder(F.col("state"))).select(*marts.DIRECTORY_COLUMNS)
+
+
 def build_marts(staged: Mapping[str, DataFrame], as_of: AsOf = None,
                 rollup: DataFrame | None = None) -> dict[str, DataFrame]:
     """The six marts from staged providers, taxonomy, crosswalk and counties.
@@ -78,14 +98,18 @@ def build_marts(staged: Mapping[str, DataFrame], as_of: AsOf = None,
     }
 
 
-def _store_table(spark: SparkSession, name: str, df: DataFrame, location: str,
-                 partition_by: str | None = None) -> None:
-    """Replace table ``name`` stored as Parquet at ``location``. The directory is
-    a view over its stored table, which gives empty states back."""
+def write_mart(name: str, df: DataFrame, location: str, provider_rows: int) -> None:
+    """Replace the mart at ``location``."""
     if name == "mart_provider_directory":
-        write_directory(df, location)
+        write_directory(df, location, provider_rows)
     else:
         df.write.mode("overwrite").parquet(location)
+
+
+def _register_table(spark: SparkSession, name: str, df: DataFrame, location: str,
+                    partition_by: str | None = None) -> None:
+    """Make the mart stored at ``location`` readable as table ``name``. The directory
+    is a view over its stored table, which gives states as they were."""
     view = name if partition_by else None
     if view:
         spark.sql(f"DROP VIEW IF EXISTS {view}")
@@ -99,7 +123,8 @@ def _store_table(spark: SparkSession, name: str, df: DataFrame, location: str,
     spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet{parts} LOCATION '{location}'")
     if partition_by:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        given = f"CASE WHEN `{partition_by}` = '{EMPTY_STATE}' THEN '' ELSE `{partition_by}` END AS `{partition_by}`"
+        given = (f"CASE WHEN startswith(`{partition_by}`, '{EMPTY_STATE}') THEN substring(`{partition_by}`, {len(EMPTY_STATE) + 1}) "
+                 f"ELSE `{partition_by}` END AS `{partition_by}`")
         columns = ", ".join(given if c == partition_by else f"`{c}`" for c in df.columns)
         spark.sql(f"CREATE VIEW {view} AS SELECT {columns} FROM {name}")
 
@@ -117,6 +142,20 @@ def stage_once(spark: SparkSession, raw: Mapping[str, DataFrame], location: str,
     return stored
 
 
+def store_marts(spark: SparkSession, raw: Mapping[str, DataFrame], root: str, as_of: AsOf = None,
+                names: Sequence[str] = marts.MART_NAMES) -> dict[str, DataFrame]:
+    """Write the staged inputs, the provider rollup and the named marts under
+    ``root``, and return these marts as they were computed."""
+    stored = stage_once(spark, raw, root, as_of)
+    rollup_path = f"{root}/staging/provider_rollup"
+    marts.provider_rollup(stored["stg_providers"]).write.mode("overwrite").parquet(rollup_path)
+    built = build_marts(stored, as_of, spark.read.parquet(rollup_path))
+    rows = stored["stg_providers"].count()
+    for name in names:
+        write_mart(name, built[name], f"{root}/marts/{name}", rows)
+    return {name: built[name] for name in names}
+
+
 def publish_marts(spark: SparkSession, raw: Mapping[str, DataFrame], location: str,
                   as_of: AsOf = None) -> DataFrame:
     """Stage once, build the six marts, store each as a SQL table under its
@@ -128,13 +167,9 @@ def publish_marts(spark: SparkSession, raw: Mapping[str, DataFrame], location: s
     re-reading the staged provider rows.
     """
     root = location.rstrip("/")
-    stored = stage_once(spark, raw, root, as_of)
-    rollup_path = f"{root}/staging/provider_rollup"
-    marts.provider_rollup(stored["stg_providers"]).write.mode("overwrite").parquet(rollup_path)
-    rollup = spark.read.parquet(rollup_path)
-    for name, df in build_marts(stored, as_of, rollup).items():
-        _store_table(spark, name, df, f"{root}/marts/{name}",
-                     "state" if name == "mart_provider_directory" else None)
+    for name, df in store_marts(spark, raw, root, as_of).items():
+        _register_table(spark, name, df, f"{root}/marts/{name}",
+                        "state" if name == "mart_provider_directory" else None)
     return stored_mart_counts(spark)
 
 
@@ -174,9 +209,9 @@ def build_and_test_marts(spark: SparkSession, raw: Mapping[str, DataFrame], loca
 
 
 def directory_export_by_state(spark: SparkSession, directory: DataFrame, location: str,
-                              state: str = "CA") -> DataFrame:
+                              state: str = "CA", rows: int | None = None) -> DataFrame:
     """Write the whole directory partitioned by state, then read back only the
     requested state's partition."""
     root = location.rstrip("/")
-    write_directory(directory, root)
+    write_directory(directory, root, rows)
     return read_directory_state(spark, root, state)
