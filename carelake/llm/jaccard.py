@@ -11,6 +11,10 @@ which only entries that can reach the threshold are ever made:
 * Products add up to overlap counts per pair. What two sets share is at most
   that count and what either has left out; pairs for which this is too little
   for their sizes are discarded, and the whole sets decide the rest.
+* All rows list their shingles in one order, so the first one that two sets share
+  must stand early enough for their sizes. Each row also has a sketch of its whole
+  set, one bit for the parity of each part of it. Each shingle that only one set has
+  flips one bit, so sets whose sketches differ too much are never paired.
 * Large groups of near copies would fill the product with pairs that say
   nothing new. So each row is first compared with one row of its columns that
   has most in common with others, and the full product leaves out pairs within
@@ -33,7 +37,7 @@ from pyspark.sql import functions as F
 from carelake.llm.components import connected_components
 from carelake.llm.scratch import Scratch, checkpointed, count_cutoff
 from carelake.llm.words import mix, shingle_hashes, word_hashes
-from carelake.operators.joins import bounded_broadcast
+from carelake.operators.joins import bounded_broadcast, bounded_broadcasts
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -43,6 +47,7 @@ PERCENT = 80
 FREQUENT = 1_000_000
 _COUNTED = 4_000_000  # shingles counted at a time within a task
 _STARS = 2
+_SKETCH = 8  # numbers of 64 bits
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -55,6 +60,12 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64)])).view(np.int64)[0])
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity of the number of shingles in each of 64 * _SKETCH parts of the set."""
+    counts = np.bincount((mix(shingles) % np.uint64(64 * _SKETCH)).astype(np.int64), minlength=64 * _SKETCH)
+    return np.packbits((counts % 2).astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def shingle_set(text: Column, size: int = SHINGLE_WORDS) -> Column:
     """Struct of ``n_shingles`` and ``set_id``; equal sets have equal ids."""
 
@@ -101,30 +112,34 @@ def _left_out(n, percent: int):
 
 
 def _rarest_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Rows ``(id, n_shingles, set_id, kept)``: the rows of the incidence matrix.
+    """Rows ``(id, n_shingles, set_id, kept, sketch)``: the rows of the incidence matrix.
     Of equal sets that are met together only the first has its shingles."""
     shared = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(docs.select("text"), size))
 
-    @F.arrow_udf("n_shingles bigint, set_id bigint, kept array<bigint>")
+    @F.arrow_udf("n_shingles bigint, set_id bigint, kept array<bigint>, sketch array<bigint>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, known_counts = shared.value
         for texts in batches:
-            sizes, ids, kept, seen = [], [], [], set()
+            sizes, ids, kept, sketches, seen = [], [], [], [], set()
             for shingles in _sets(texts, size):
                 n, set_id = len(shingles), _set_id(shingles)
                 sizes.append(n)
                 ids.append(set_id)
                 if set_id in seen or not n:
                     kept.append(None)
+                    sketches.append(None)
                     continue
                 seen.add(set_id)
+                sketch = _sketch(shingles)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
                     counts = np.where(known[at] == shingles, known_counts[at], 0)
                     shingles = shingles[np.argsort(counts, kind="stable")]
                 kept.append(shingles[:n - _left_out(n, percent)].view(np.int64))
+                sketches.append(sketch)
             yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                                              pa.array(kept, pa.list_(pa.int64()))], ["n_shingles", "set_id", "kept"])
+                                              *[pa.array(lists, pa.list_(pa.int64())) for lists in (kept, sketches)]],
+                                             ["n_shingles", "set_id", "kept", "sketch"])
 
     return docs.select("id", describe("text").alias("s")).select("id", "s.*")
 
@@ -152,7 +167,8 @@ class _Join:
         self.docs, self.size, self.percent = docs, size, percent
         self.scratch = Scratch(docs.sparkSession, "shingle-join")
         self.sets = self.scratch.keep(_rarest_shingles(docs, size, percent), "sets")
-        cells = self.sets.select(F.explode("kept").alias("shingle"), "set_id", F.col("n_shingles").alias("n"))
+        cells = self.sets.select(F.posexplode("kept").alias("place", "shingle"), "set_id", F.col("n_shingles").alias("n"),
+                                 F.struct(*[F.col("sketch")[i].alias(f"s{i}") for i in range(_SKETCH)]).alias("sketch"))
         shared = (cells.groupBy("shingle").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi"))
                   .where("lo < hi").select("shingle"))
         shared = bounded_broadcast(self.scratch.keep(shared, "shared"))
@@ -180,8 +196,7 @@ class _Join:
 
     def counted(self, products: DataFrame, a, b) -> DataFrame:
         """Pairs ``(a, b, common)`` whose overlap counts reach what their sizes ask for."""
-        larger, both = F.greatest("a.n", "b.n"), F.col("a.n") + F.col("b.n")
-        needed = F.ceil(self.percent * both / (100 + self.percent) - 1e-9)
+        larger, needed = F.greatest("a.n", "b.n"), self.needed()
         return (products.where((100 * F.least("a.n", "b.n") >= self.percent * larger)
                                & (F.col("a.component") != F.col("b.component")))
                 .groupBy(a.alias("a"), b.alias("b"))
@@ -208,22 +223,35 @@ class _Join:
                    .groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
         rows = rows.join(largest, "shingle").withColumn("outside", F.col("component") != F.col("largest"))
         once = ~F.col("b.outside") | (F.col("a.set_id") < F.col("b.set_id"))
-        pairs = rows.where("outside").alias("a").join(rows.alias("b"), "shingle").where(once)
-        return self.counted(pairs, F.least("a.set_id", "b.set_id"), F.greatest("a.set_id", "b.set_id"))
+        # All rows list their shingles in one order. What two sets share begins with their
+        # first common shingle, so there both must have as many left as they need to share.
+        left = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
+        differing = sum(F.bit_count(F.col(f"a.sketch.s{i}").bitwiseXOR(F.col(f"b.sketch.s{i}"))) for i in range(_SKETCH))
+        pairs = (rows.where("outside").alias("a").join(rows.alias("b"), "shingle").where(once)
+                 .where((F.col("a.component") != F.col("b.component")) & (left >= self.needed())
+                        & (differing <= F.col("a.n") + F.col("b.n") - 2 * self.needed())))
+        return pairs.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct()
+
+    def needed(self):
+        """Shingles that sets of the sizes ``a.n`` and ``b.n`` must share."""
+        return F.ceil(self.percent * (F.col("a.n") + F.col("b.n")) / (100 + self.percent) - 1e-9)
 
     def link(self, pairs: DataFrame, name: str) -> None:
         """Compare the whole sets of pairs and keep those that are similar."""
         pairs = self.scratch.keep(pairs.select("a", "b"), f"pairs-{name}")
         wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-        owners = self.sets.join(wanted, "set_id").groupBy("set_id").agg(F.min("id").alias("owner"))
-        # An id with several texts gives more than its set's text; the comparison tells.
-        texts = (self.docs.join(bounded_broadcast(owners), F.col("id").eqNullSafe(F.col("owner")))
-                 .select("set_id", "text"))
+        # Copies of a set are reduced to one row before they meet those wanted.
+        owners = self.scratch.keep(self.sets.groupBy("set_id").agg(F.min("id").alias("owner")).join(wanted, "set_id"), f"owners-{name}")
+        ids, sets = bounded_broadcasts(owners.select("owner").distinct(), owners.select("set_id"))
+        # An id may stand for several texts, so their sets are told by their own ids.
+        texts = (self.docs.join(ids, F.col("id").eqNullSafe(F.col("owner")), "left_semi")
+                 .select(shingle_set(F.col("text"), self.size)["set_id"].alias("set_id"), "text")
+                 .join(sets, "set_id", "left_semi").dropDuplicates(["set_id"]))
         texts = self.scratch.keep(texts, f"texts-{name}")
         both = (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
                 .where(_similar(self.size, self.percent)("text_a", "a", "text_b", "b")).select("a", "b"))
         found = self.scratch.keep(both, f"links-{name}")
-        self.scratch.drop(f"pairs-{name}", f"texts-{name}")
+        self.scratch.drop(f"pairs-{name}", f"texts-{name}", f"owners-{name}")
         self.names.append(f"links-{name}")
         self.links = found if self.links is None else self.links.union(found)
 
@@ -244,17 +272,21 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, size: int, percent: in
     for turn in range(_STARS):
         join.link(join.star(turn), f"star{turn}")
     join.link(join.rest(), "rest")
-    sets = join.sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("least_id"))
+    sets = join.sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("least_id"), F.count("*").alias("copies"))
     groups = (sets.join(join.components().withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumn("component", F.coalesce("component", "set_id")))
+              .withColumn("single", F.col("component").isNull() & (F.col("copies") == 1))
+              .withColumn("component", F.coalesce("component", "set_id")).where("NOT single"))
     least = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
     ids = groups.join(least, "component") if group == "component_id" else groups
-    ids = ids.select("set_id", group)
-    full = join.sets.where("n_shingles > 0").join(ids, "set_id")
+    # Documents that are alone need no look-up, so few sets are left to find.
+    ids = bounded_broadcast(join.scratch.keep(ids.select("set_id", F.lit(True).alias("grouped"), F.col(group).alias("found")), "ids"))
+    own = F.col("id" if group == "component_id" else "set_id")
+    full = (join.sets.where("n_shingles > 0").join(ids, "set_id", "left")
+            .withColumn(group, F.when(F.col("grouped"), F.col("found")).otherwise(own)))
     columns = ("id", "n_shingles", "set_id", group)
-    alone = join.sets.where("n_shingles = 0").withColumn(group, F.col("id" if group == "component_id" else "set_id"))
+    alone = join.sets.where("n_shingles = 0").withColumn(group, own)
     found = join.scratch.keep(full.select(*columns).union(alone.select(*columns)), "found")
-    join.scratch.drop("sets", "matrix", *join.names)
+    join.scratch.drop("sets", "matrix", "ids", *join.names)
     return found
 
 

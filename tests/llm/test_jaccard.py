@@ -2,6 +2,8 @@ import itertools
 import random
 import re
 
+import numpy as np
+
 from carelake.llm import jaccard
 
 
@@ -75,3 +77,29 @@ def test_one_of_each_group_stays_when_ids_are_shared_or_missing(spark):
         kept = jaccard.without_near_copies(docs).collect()
         assert sorted(r["text"][0] for r in kept) == ["a", "b"]
         assert ids[1] is None or {r["doc_id"] for r in kept} == {7}
+
+
+def test_sketches_differ_by_no_more_than_their_sets():
+    rng = np.random.default_rng(4)
+    for n, other in ((1, 1), (50, 3), (3000, 100), (3000, 3000)):
+        a = np.unique(rng.integers(0, 2 ** 63, n).astype(np.uint64))
+        b = np.union1d(a[other // 2:], rng.integers(0, 2 ** 63, other).astype(np.uint64))
+        bits = np.unpackbits((jaccard._sketch(a) ^ jaccard._sketch(b)).view(np.uint8)).sum()
+        assert bits <= len(np.setxor1d(a, b))
+
+
+def test_documents_without_ids_are_not_multiplied(spark):
+    texts = [" ".join(f"g{n // 3}w{i}" for i in range(60)) + f" end{n}" for n in range(90)]  # groups of three
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id int, text string")
+    join = jaccard._Join(docs.select("doc_id", "text").toDF("id", "text"), 5, 80)
+    kept = join.scratch.keep
+    sizes = {}
+
+    def counted(df, name):
+        out = kept(df, name)
+        sizes[name] = out.count()
+        return out
+
+    join.scratch.keep = counted
+    join.link(join.star(0), "first")
+    assert 0 < sizes["texts-first"] <= 90 and sizes["links-first"] == 60
