@@ -27,10 +27,13 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.llm.memory import frees_memory
+
 # Words remembered per Python worker, so that frequent words are merged once.
 # When the store is full, words of more than two tokens, which are rare ones,
 # are forgotten; that changes speed, never results.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
+_ROWS = 1000  # texts whose tokens are held at a time
 
 # How vocabularies with word ends split text, as their files state it, and the
 # same rule for the standard library's faster engine. The two agree on all
@@ -178,24 +181,28 @@ class BytePairCodec:
             shared = spark.sparkContext.broadcast(fh.read())
 
         @F.arrow_udf("binary")
+        @frees_memory
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = _tokenizer(shared)
             for texts in batches:
                 yield pa.array((tokenizer.encode(t.as_py()) for t in texts), pa.binary())
 
         @F.arrow_udf("string")
+        @frees_memory
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = _tokenizer(shared)
             for ids in batches:
                 yield pa.array((tokenizer.decode(i.as_py()) for i in ids), pa.string())
 
         @F.arrow_udf("ids binary, decoded string")
+        @frees_memory
         def recode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = _tokenizer(shared)
             for texts in batches:
-                ids = pa.array((tokenizer.encode(t.as_py()) for t in texts), pa.binary())
-                decoded = pa.array((tokenizer.decode(i.as_py()) for i in ids), pa.string())
-                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+                for start in range(0, len(texts), _ROWS):
+                    ids = pa.array((tokenizer.encode(t.as_py()) for t in texts.slice(start, _ROWS)), pa.binary())
+                    decoded = pa.array((tokenizer.decode(i.as_py()) for i in ids), pa.string())
+                    yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
         self._encode, self._decode, self._recode = encode, decode, recode
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from carelake.llm.memory import frees_memory
 from carelake.llm.scratch import checkpointed
 
 WINDOW = 10
@@ -95,6 +96,7 @@ def _scanner(items, window: int):
     """Column function (text, earlier matches) -> matches for broadcast items."""
 
     @F.arrow_udf(MATCH_TYPE)
+    @frees_memory
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         matcher = WindowMatcher(items.value, window)
         for texts, earlier in batches:

@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.components import connected_components
+from carelake.llm.memory import frees_memory
 from carelake.llm.scratch import Scratch, checkpointed, count_cutoff
 from carelake.llm.words import mix, shingle_hashes, word_hashes
 from carelake.operators.joins import bounded_broadcast, bounded_broadcasts
@@ -70,6 +71,7 @@ def shingle_set(text: Column, size: int = SHINGLE_WORDS) -> Column:
     """Struct of ``n_shingles`` and ``set_id``; equal sets have equal ids."""
 
     @F.arrow_udf("n_shingles bigint, set_id bigint")
+    @frees_memory
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             rows = [(len(s), _set_id(s)) for s in _sets(texts, size)]
@@ -83,6 +85,7 @@ def _frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndar
     """Sorted hashes of the most frequent shingles, and their counts. Shingles
     met only once among thousands of documents are not counted."""
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(held: list[np.ndarray]) -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(held), return_counts=True)
@@ -117,6 +120,7 @@ def _rarest_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(docs.select("text"), size))
 
     @F.arrow_udf("n_shingles bigint, set_id bigint, kept array<bigint>, sketch array<bigint>")
+    @frees_memory
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, known_counts = shared.value
         for texts in batches:
@@ -148,6 +152,7 @@ def _similar(size: int, percent: int):
     """Whether two texts have the given sets and these are similar."""
 
     @F.arrow_udf("boolean")
+    @frees_memory
     def compare(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for first, first_id, second, second_id in batches:
             found = []

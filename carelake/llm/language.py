@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.grams import gram_buckets
+from carelake.llm.memory import frees_memory
 
 UNDETERMINED = "und"
 GRAM_SIZES = range(1, 4)
@@ -63,6 +64,7 @@ class LanguageModel:
                 float(total[best] - self.log_priors[best]) / n, n)
 
 
+@frees_memory
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
     docs: dict[str, int] = {}
@@ -108,6 +110,7 @@ def language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> C
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")
+    @frees_memory
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             rows = [shared.value.predict(t.as_py()) for t in texts]
@@ -124,12 +127,12 @@ def _level(grams: int) -> int:
 
 def fit_bounds(docs: DataFrame, model: LanguageModel, text_col: str = "text",
                language_col: str = "lang") -> dict[str, list[tuple[int, float]]]:
-    """For each language the least fit of text in it, by level of length from the
-    longest on, learnt from all rows of ``docs`` that name a language. These
-    rows keep within the bounds."""
+    """For each language how badly text in it may fit, by level of length from the
+    longest on, learnt from all rows of ``docs`` that name a language."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, level bigint, fit double")
+    @frees_memory
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             rows = [shared.value.describe(t.as_py()) for t in texts]
@@ -139,7 +142,10 @@ def fit_bounds(docs: DataFrame, model: LanguageModel, text_col: str = "text",
 
     known = docs.where(F.col(language_col).isNotNull()).select(describe(F.col(text_col)).alias("d")).select("d.*")
     bounds: dict[str, list[tuple[int, float]]] = {}
-    least = known.where(F.col("level") > 0).groupBy("lang_pred", "level").agg(F.min("fit").alias("fit")).collect()
+    # Four times as far below the middle as one text in twenty: a few rows that name the
+    # wrong language don't move it.
+    middle, low = (F.percentile_approx("fit", share, 10_000) for share in (0.5, 0.05))
+    least = known.where(F.col("level") > 0).groupBy("lang_pred", "level").agg((middle - 4 * (middle - low)).alias("fit")).collect()
     for row in sorted(least, key=lambda r: -r["level"]):
         found = bounds.setdefault(row["lang_pred"], [])
         found.append((row["level"], min([row["fit"] - MARGIN] + [bound for _, bound in found[-1:]])))
@@ -160,6 +166,7 @@ def in_known_language(docs: DataFrame, model: LanguageModel, bounds: dict[str, l
         return fit >= next((bound for level, bound in bounds[name] if level <= _level(grams)), bounds[name][-1][1])
 
     @F.arrow_udf("boolean")
+    @frees_memory
     def check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array([fits(t.as_py()) for t in texts], pa.bool_())

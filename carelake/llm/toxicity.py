@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm.grams import gram_hashes
 from carelake.llm.linear import minimise, sigmoid
+from carelake.llm.memory import frees_memory
 from carelake.llm.scratch import Scratch
 from carelake.operators.joins import bounded_broadcast
 
@@ -116,6 +117,7 @@ def fit_weights(model: ToxicityModel, features: list[np.ndarray], labels: np.nda
     return ToxicityModel(model.hashes, model.ratios, at[:-1], float(at[-1]))
 
 
+@frees_memory
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, 1 << BITS), np.int64)
     for batch in batches:
@@ -125,6 +127,7 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_arrays([met, counts[1][met], counts[0][met]], ["bucket", "toxic", "clean"])
 
 
+@frees_memory
 def _count_grams(wanted: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(held: tuple[list[np.ndarray], list[np.ndarray]]) -> pa.RecordBatch:
         clean, toxic = (np.concatenate([np.empty(0, np.uint64), *part]) for part in held)
@@ -181,6 +184,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("binary")
+    @frees_memory
     def present(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array((shared.value.features(t.as_py()).astype("<u2").tobytes() for t in texts), pa.binary())
@@ -196,6 +200,7 @@ def toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> C
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
+    @frees_memory
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array((shared.value.score(t.as_py()) for t in texts), pa.float64())

@@ -22,7 +22,7 @@ def test_each_stage_drops_what_it_should(spark, scratch):
     docs += [(100, prose(1) + " end"), (101, prose(2)), (101, prose(2)), (102, "12 34 ..."), (103, None),
              (104, prose(90) + " " + passage.upper()), (None, prose(95)), (105, prose(97) + " " + passage[:20])]
     (spark.createDataFrame(docs, "doc_id bigint, text string")
-     .withColumns({"lang": F.lit("en"), "matches": F.lit("clash"), "row": F.lit(1)}).write.parquet(f"{scratch}/documents.parquet"))
+     .withColumns({"lang": F.lit("en"), "matches": F.lit("clash"), "row": F.lit(1), "ids": F.lit(2)}).write.parquet(f"{scratch}/documents.parquet"))
     spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(60)], "doc_id bigint, toxic int").write.parquet(f"{scratch}/labels.parquet")
     spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
     out = corpus_pipeline.run(spark, scratch)
