@@ -20,6 +20,9 @@ from carelake.llm.scratch import Scratch
 from carelake.sources.tables import read_raw_table
 
 
+TOKEN_COLUMNS = ("n_tokens", "ids", "decoded")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic, judged from all labels."""
     model = toxicity.fit(docs, read_raw_table(spark, input_dir, "labels"))
@@ -47,9 +50,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, input_dir: str
 
 def add_tokens(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Documents with their packed token ``ids``, ``n_tokens``, and ``decoded``,
-    the text as a model that reads the tokens gets it."""
+    the text as a model that reads the tokens gets it. Columns of these names are replaced."""
     codec = bpe.BytePairCodec(spark, tokenizer_path())
-    coded = docs.select(F.struct("*").alias("row"), codec.round_trip(F.col("text")).alias("coded"))
+    coded = docs.select(F.struct(*[f"`{c}`" for c in docs.columns if c not in TOKEN_COLUMNS]).alias("row"), codec.round_trip(F.col("text")).alias("coded"))
     return coded.select("row.*", bpe.token_count(F.col("coded.ids")).alias("n_tokens"), "coded.ids", "coded.decoded")
 
 
