@@ -172,8 +172,7 @@ class _Join:
         self.docs, self.size, self.percent = docs, size, percent
         self.scratch = Scratch(docs.sparkSession, "shingle-join")
         self.sets = self.scratch.keep(_rarest_shingles(docs, size, percent), "sets")
-        cells = self.sets.select(F.posexplode("kept").alias("place", "shingle"), "set_id", F.col("n_shingles").alias("n"),
-                                 F.struct(*[F.col("sketch")[i].alias(f"s{i}") for i in range(_SKETCH)]).alias("sketch"))
+        cells = self.sets.select(F.posexplode("kept").alias("place", "shingle"), "set_id", F.col("n_shingles").alias("n"))
         shared = (cells.groupBy("shingle").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi"))
                   .where("lo < hi").select("shingle"))
         shared = bounded_broadcast(self.scratch.keep(shared, "shared"))
@@ -227,11 +226,15 @@ class _Join:
         largest = (rows.groupBy("shingle", "component").count()
                    .groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
         rows = rows.join(largest, "shingle").withColumn("outside", F.col("component") != F.col("largest"))
+        sketches = (self.sets.where("sketch IS NOT NULL").join(self.matrix.select("set_id").distinct(), "set_id", "left_semi")
+                    .groupBy("set_id").agg(F.first("sketch").alias("s")))
+        sketches = self.scratch.keep(sketches.select("set_id", *[F.col("s")[i].alias(f"s{i}") for i in range(_SKETCH)]), "sketches")
+        rows = rows.join(bounded_broadcast(sketches), "set_id")
         once = ~F.col("b.outside") | (F.col("a.set_id") < F.col("b.set_id"))
         # All rows list their shingles in one order. What two sets share begins with their
         # first common shingle, so there both must have as many left as they need to share.
         left = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-        differing = sum(F.bit_count(F.col(f"a.sketch.s{i}").bitwiseXOR(F.col(f"b.sketch.s{i}"))) for i in range(_SKETCH))
+        differing = sum(F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(_SKETCH))
         pairs = (rows.where("outside").alias("a").join(rows.alias("b"), "shingle").where(once)
                  .where((F.col("a.component") != F.col("b.component")) & (left >= self.needed())
                         & (differing <= F.col("a.n") + F.col("b.n") - 2 * self.needed())))
@@ -249,10 +252,10 @@ class _Join:
         owners = self.scratch.keep(self.sets.groupBy("set_id").agg(F.min("id").alias("owner")).join(wanted, "set_id"), f"owners-{name}")
         ids, sets = bounded_broadcasts(owners.select("owner").distinct(), owners.select("set_id"))
         # An id may stand for several texts, so their sets are told by their own ids.
+        # They are stored before the next join, which Spark would put first.
         texts = (self.docs.join(ids, F.col("id").eqNullSafe(F.col("owner")), "left_semi")
-                 .select(shingle_set(F.col("text"), self.size)["set_id"].alias("set_id"), "text")
-                 .join(sets, "set_id", "left_semi").dropDuplicates(["set_id"]))
-        texts = self.scratch.keep(texts, f"texts-{name}")
+                 .select(shingle_set(F.col("text"), self.size)["set_id"].alias("set_id"), "text"))
+        texts = self.scratch.keep(texts, f"texts-{name}").join(sets, "set_id", "left_semi").dropDuplicates(["set_id"])
         both = (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
                 .where(_similar(self.size, self.percent)("text_a", "a", "text_b", "b")).select("a", "b"))
         found = self.scratch.keep(both, f"links-{name}")
@@ -291,7 +294,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, size: int, percent: in
     columns = ("id", "n_shingles", "set_id", group)
     alone = join.sets.where("n_shingles = 0").withColumn(group, own)
     found = join.scratch.keep(full.select(*columns).union(alone.select(*columns)), "found")
-    join.scratch.drop("sets", "matrix", "ids", *join.names)
+    join.scratch.drop("sets", "matrix", "ids", "sketches", *join.names)
     return found
 
 
