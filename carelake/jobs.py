@@ -16,6 +16,7 @@ Run one from the command line::
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from carelake.sources.release import load_release
 from carelake.sources.tables import (COUNTIES, CROSSWALK, PROVIDERS, TAXONOMY,
                                      read_raw_table, read_raw_tables)
 
+log = logging.getLogger(__name__)
+
 # Load stamp used by the jobs: the cutoff date of the registry release, so a
 # rerun of any job yields the same rows.
 RELEASE_AS_OF = dt.datetime(2025, 3, 9, tzinfo=dt.timezone.utc)
@@ -554,14 +557,14 @@ def _sink_location(spark, name: str) -> str:
 def clean_provider_file_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Clean the provider release into a Parquet dataset and read it back."""
     location = _sink_location(spark, "clean_provider_file")
-    cleaning.clean_provider_file(read_raw_table(spark, input_dir, PROVIDERS), location)
+    log.info("provider file: %s", cleaning.clean_provider_file(read_raw_table(spark, input_dir, PROVIDERS), location))
     return spark.read.parquet(location)
 
 
 def clean_zip_county_file_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Clean the crosswalk into one county per ZIP, stored as Parquet, read back."""
     location = _sink_location(spark, "clean_zip_county_file")
-    cleaning.clean_zip_county_file(read_raw_table(spark, input_dir, CROSSWALK), location)
+    log.info("crosswalk: %s", cleaning.clean_zip_county_file(read_raw_table(spark, input_dir, CROSSWALK), location))
     return spark.read.parquet(location)
 
 
@@ -665,6 +668,8 @@ def main(argv: list[str] | None = None) -> None:
         return
     if not args.input_dir:
         parser.error("input_dir is required")
+    logging.basicConfig(level=logging.WARNING)
+    log.setLevel(logging.INFO)
     spark = build_session(args.master)
     func = globals().get(f"{args.job}_job")
     if func is None:
