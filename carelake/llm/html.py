@@ -9,8 +9,9 @@ text (menus, adverts, forms, comments and so on) are deleted as well, which
 also covers hosts with few pages. A class, role or id says so as a whole name:
 ``site-footer`` does, ``has-sidebar`` and ``related-work`` do not. Articles in an
 element with such a class are kept, unless it holds comments; when a page has
-other articles, those are its text. Inside an article nothing is taken for a
-template, since articles may quote the same passage.
+other articles, those are its text. Articles may quote the same passage, so
+inside an article only boxes at its very end are taken for a template, and only
+if most of the host's pages end with them.
 
 A page with an ``article`` or ``main`` element has its text there; for other
 pages all that is left is the text. A ``main`` element without an article is one
@@ -41,6 +42,8 @@ from carelake.operators.joins import bounded_broadcast
 # share of them.
 LEAST_PAGES = 5
 LEAST_SHARE = 0.005
+# The same for what articles end with.
+LEAST_ENDING_SHARE = 0.5
 
 # Elements that never hold article text; then those that hold none outside of
 # an article; then words in a role, class or id that say so.
@@ -51,7 +54,9 @@ NO_TEXT_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "ba
                  "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus",
                  "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
                  "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
-COMMENT_WORDS = {"comment", "comments"}
+# Any of these in a name tells readers' comments, unless the name only says whether there are some.
+COMMENT_WORDS = {"comment", "commentlist", "comments", "disqus"}
+FLAG_WORDS = {"has", "is", "no", "not", "with", "without"}
 # Words for places and boxes, which leave a name's meaning as it is.
 BOX_WORDS = {"area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content", "fixed",
              "form", "global", "inner", "item", "items", "left", "link", "links", "list", "main", "outer", "page",
@@ -60,6 +65,14 @@ BOX_WORDS = {"area", "bar", "block", "body", "bottom", "box", "button", "buttons
 ANCHORS = {"h1", "h2", "h3", "h4", "h5", "h6", "section"}
 WHOLE_PAGE = {"html", "body", "main"}
 ARTICLE = {"article", "main"}
+BOXES = {"div", "dl", "ol", "section", "table", "ul"}
+# Elements that end where another starts: which ones, and the elements that they don't end through.
+_CELLS, _GROUPS = {"td", "th"}, {"tbody", "tfoot", "thead"}
+IMPLIED_ENDS = ({"li": ({"li"}, {"ol", "ul", "menu"}), "option": ({"option"}, {"select", "datalist"}),
+                 "tr": ({"tr"}, {"table"})}
+                | dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"}))
+                | dict.fromkeys(_CELLS, (_CELLS, {"tr", "table"}))
+                | dict.fromkeys(_GROUPS, (_GROUPS, {"table"})))
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub",
@@ -74,16 +87,19 @@ BY_CLASS, FOR_GOOD = 1, 2
 def _meaning(name: str) -> int:
     """What a class, role or id says of its element's text."""
     words = set(re.split(r"[\W\d_]+", name.lower())) - {""} - BOX_WORDS
-    if not words or not words <= NO_TEXT_WORDS:
-        return 0
-    return BY_CLASS if words.isdisjoint(COMMENT_WORDS) else FOR_GOOD
+    if words & COMMENT_WORDS and not words & FLAG_WORDS:
+        return FOR_GOOD
+    return BY_CLASS if words and words <= NO_TEXT_WORDS else 0
 
 
 def _named(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> int:
     """What an element's names say of its text."""
     found = 0
     for name, value in attrs:
-        if value and name in ("class", "role"):
+        if value and name in ("itemprop", "itemtype"):
+            if value.lower().rsplit("/", 1)[-1] in ("comment", "usercomments"):
+                found = FOR_GOOD
+        elif value and name in ("class", "role"):
             found = max(found, *map(_meaning, value.split()), 0)
         elif value and name == "id":
             meaning = _meaning(value)
@@ -94,7 +110,7 @@ def _named(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> i
 
 class _Element:
     __slots__ = ("tag", "dropped", "inside", "spared", "first", "first_inside", "parts", "article", "main", "holds",
-                 "found", "text_at")
+                 "found", "text_at", "ending")
 
     def __init__(self, tag, dropped, inside, spared, first, first_inside):
         self.tag, self.dropped, self.inside, self.spared = tag, dropped, inside, spared
@@ -105,11 +121,13 @@ class _Element:
         self.holds = False  # of a main element: it has an article
         self.found = []  # of a main element: hashes in it and their blocks, until it is known whether it has an article
         self.text_at = 0  # pieces of the current block before it
+        self.ending = []  # in an article: the boxes that end it, as (hash, first block, end, their own ending)
 
 
 class Page(HTMLParser):
-    """Parses one page into ``blocks`` of text and ``subtrees``, the hashes of
-    the elements outside of articles."""
+    """Parses one page into ``blocks`` of text, ``subtrees``, the hashes of the
+    elements outside of articles, and ``endings``, those of the boxes that end
+    an article (their complement, to tell them from the same element elsewhere)."""
 
     def __init__(self, html: str, templates: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
@@ -117,6 +135,7 @@ class Page(HTMLParser):
         self.blocks: list[str] = []
         self.article_blocks: list[str] = []
         self.subtrees: set[int] = set()
+        self.endings: set[int] = set()
         self.title = ""
         self.text: list[str] = []
         self.running = False  # the current block has text outside of inline elements
@@ -147,6 +166,11 @@ class Page(HTMLParser):
             if len(element.parts) > 1 and element.parts is not self.open[-1].parts:
                 digest = xxhash.xxh64_intdigest("\0".join(element.parts)) - (1 << 63)
                 self.open[-1].parts.append(str(digest))
+                parent = self.open[-1]
+                if element.article and not parent.article:
+                    self._end_article(element.ending)
+                elif element.article and element.inside:
+                    parent.ending.append((~digest, element.first_inside, len(self.article_blocks), element.ending))
                 if element.tag == "main":
                     self._end_main(element)
                 elif element.article or element.tag in WHOLE_PAGE:
@@ -161,6 +185,20 @@ class Page(HTMLParser):
                     elif digest in self.templates:
                         del self.blocks[element.first:], self.article_blocks[element.first_inside:]
 
+    def _end_article(self, ending: list[tuple]) -> None:
+        """Look for a template's boxes at the end of an article."""
+        boxes = list(ending)
+        while boxes:
+            digest, _, _, inner = boxes.pop()
+            self.endings.add(digest)
+            boxes += inner
+        while ending:
+            digest, first, end, inner = ending.pop()
+            if digest in self.templates:
+                del self.article_blocks[first:end]
+            else:
+                ending = inner
+
     def _end_main(self, main: _Element) -> None:
         """Look for templates beside the articles of a main element that has some."""
         if main.holds:
@@ -182,6 +220,14 @@ class Page(HTMLParser):
                         break
                     if self.open[depth].tag not in INLINE:
                         break
+            if tag in IMPLIED_ENDS:
+                ended, around = IMPLIED_ENDS[tag]
+                for depth in range(len(self.open) - 1, 0, -1):
+                    if self.open[depth].tag in ended:
+                        self._close_to(depth)
+                        break
+                    if self.open[depth].tag in around:
+                        break
         elif tag == "br":
             self.text.append(" ")
         if tag in VOID:
@@ -190,7 +236,7 @@ class Page(HTMLParser):
         dropped = parent.dropped
         if (tag in NO_TEXT or (tag in NO_TEXT_OUTSIDE and not parent.inside) or any(name == "hidden" for name, _ in attrs)):
             dropped = FOR_GOOD
-        elif attrs and tag not in WHOLE_PAGE:
+        elif attrs and tag not in WHOLE_PAGE and parent.tag not in ("pre", "code"):  # code has comments of its own
             dropped = max(dropped, _named(tag, attrs, parent.inside))
         spared = parent.spared
         if dropped == BY_CLASS and tag in ARTICLE:
@@ -207,9 +253,9 @@ class Page(HTMLParser):
         elif not parent.article:
             while around:
                 around.holds, around = True, around.main
-        if parent.article and element.inside:  # an article is hashed as one
+        if parent.article and element.inside and (tag not in BOXES or element.spared):  # hashed with what is around it
             parent.parts.append(tag)
-            element.parts = parent.parts
+            element.parts, element.ending = parent.parts, parent.ending
         self.open.append(element)
 
     def handle_endtag(self, tag):
@@ -229,6 +275,8 @@ class Page(HTMLParser):
         if not element.dropped:
             self.text.append(data)
             self.running |= element.tag not in INLINE and not data.isspace()
+            if element.ending and not data.isspace():
+                element.ending.clear()  # text follows the boxes
         if not data.isspace():
             element.parts.append(data)
 
@@ -237,28 +285,34 @@ class Page(HTMLParser):
 
 
 def _describe(pages: DataFrame) -> DataFrame:
-    """Rows ``(host, page, title, content, subtree)`` for all elements outside of articles."""
+    """Rows ``(host, page, title, content, ending, subtree)`` for all elements
+    outside of articles and those that end one."""
 
-    @F.arrow_udf("title bigint, content bigint, subtrees array<bigint>")
+    @F.arrow_udf("title bigint, content bigint, endings int, subtrees array<bigint>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             parsed = [Page(t.as_py()) for t in texts]
             yield pa.StructArray.from_arrays(
                 [pa.array([xxhash.xxh64_intdigest(p.title or p.main_text()) - (1 << 63) for p in parsed], pa.int64()),
                  pa.array([xxhash.xxh64_intdigest(p.main_text()) - (1 << 63) for p in parsed], pa.int64()),
-                 pa.array([list(p.subtrees) for p in parsed], pa.list_(pa.int64()))], ["title", "content", "subtrees"])
+                 pa.array([len(p.endings) for p in parsed], pa.int32()),
+                 pa.array([[*p.endings, *p.subtrees] for p in parsed], pa.list_(pa.int64()))],
+                ["title", "content", "endings", "subtrees"])
 
     return (pages.select("host", "page", describe("html").alias("d"))
-            .select("host", "page", "d.title", "d.content", F.explode("d.subtrees").alias("subtree")))
+            .select("host", "page", "d.title", "d.content", "d.endings", F.posexplode("d.subtrees").alias("at", "subtree"))
+            .select("host", "page", "title", "content", (F.col("at") < F.col("endings")).alias("ending"), "subtree"))
 
 
-def template_subtrees(elements: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+def template_subtrees(elements: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE,
+                      least_ending_share: float = LEAST_ENDING_SHARE) -> DataFrame:
     """Rows ``(host, subtree)`` that recur across many pages of the host."""
     several = F.min("title") < F.max("title")
     hosts = elements.groupBy("host").agg(F.count_distinct("content").alias("all_pages"), several.alias("titles_differ"))
-    counts = elements.groupBy("host", "subtree").agg(F.count_distinct("content").alias("pages"), several.alias("several"))
+    share = F.when(F.col("ending"), least_ending_share).otherwise(least_share)
+    counts = elements.groupBy("host", "ending", "subtree").agg(F.count_distinct("content").alias("pages"), several.alias("several"))
     return (counts.where(F.col("pages") >= least_pages).join(hosts, "host")
-            .where((F.col("pages") >= least_share * F.col("all_pages")) & (F.col("several") | ~F.col("titles_differ")))
+            .where((F.col("pages") >= share * F.col("all_pages")) & (F.col("several") | ~F.col("titles_differ")))
             .select("host", "subtree"))
 
 

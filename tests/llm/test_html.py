@@ -30,6 +30,37 @@ def test_names_drop_only_what_they_name():
     assert html.Page("<div>Story</div><div class='related'><article>Teaser</article></div>").main_text() == "Story\nTeaser"
 
 
+def test_elements_without_end_tags_end_where_the_next_starts():
+    for page, text in (
+            ("<ul><li class='ad'>Buy<li>Real item<li>Second</ul><p>End</p>", "Real item\nSecond\nEnd"),
+            ("<ul><li>A<ul><li class='ad'>Buy<li>B</ul><li>C</ul>", "A\nB\nC"),
+            ("<dl><dt class='ad'>Buy<dd>Meaning<dt>Word<dd class='ad'>Buy</dl>End", "Meaning\nWord\nEnd"),
+            ("<table><tr class='ad'><td>Buy<tr><th>A<td class='ad'>Buy<td>B<tbody><tr><td>C</table>D", "A\nB\nC\nD"),
+            ("<table><tr><td class='ad'><table><tr><td>Buy<td>Buy</table>Buy<td>B</table>", "B")):
+        assert html.Page(f"<article>{page}</article>").main_text() == text
+
+
+def test_comments_go_whatever_they_are_called():
+    for attrs in ("class='reader-comments'", "id='disqus_thread'", "class='x wp-comment-list'", "itemprop='comment'",
+                  "itemscope itemtype='https://schema.org/Comment'"):
+        assert html.Page(f"<article><p>Story</p><div {attrs}><p>First!</p></div></article>").main_text() == "Story"
+    page = "<article class='has-comments'><pre>x = 1 <span class='comment'># one</span></pre></article>"
+    assert html.Page(page).main_text() == "x = 1 # one"
+
+
+def test_templates_at_the_end_of_articles(spark):
+    # Made up for the test: boxes of the site end its articles, and some articles end with the same quotation.
+    page = ("<title>{0}</title><article><div><div>Quote</div><p>Story {0}</p>{1}<div>Read <b>on</b> in our app</div></div>"
+            "<ul><li>Print<li>Mail</ul></article>")
+    rows = [(i, "http://a/", page.format(i, "<div>Often quoted</div>" if i < 5 else "")) for i in range(12)]
+    table = spark.createDataFrame(rows, "page_id int, url string, html string")
+    texts = {r["page_id"]: r["text"] for r in html.main_text(table).collect()}
+    assert texts == {i: f"Quote\nStory {i}" + ("\nOften quoted" if i < 5 else "") for i in range(12)}
+    assert html.Page(rows[9][2]).main_text() == "Quote\nStory 9\nRead on in our app\nPrint\nMail"
+    few = html.main_text(table.where("page_id < 4")).where("text LIKE '%Mail'")
+    assert few.count() == 4
+
+
 def test_templates_of_a_host_are_deleted(spark):
     # Made up for the test: a host without telling tags or classes.
     page = "<title>{0}</title><div><span>Our site</span></div><div><p>Story {0}</p></div><div>Terms</div>"
