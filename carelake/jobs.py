@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from carelake.functions import (code_to_string, load_timestamp, pad_code, percentage, provider_name,
                                 provider_type, zero_fill, zip5)
 from carelake.operators import aggregates, checks, joins, ordering, relational
-from carelake.plans import cleaning, history, marts, profiling, publish, quality, reports, staging
+from carelake.plans import cleaning, history, links, marts, profiling, publish, quality, reports, sharing, staging
 from carelake.session import work_location
 from carelake.sources import csv, parquet
 from carelake.sources.release import load_release
@@ -502,6 +502,22 @@ def top_specialties_per_state_job(spark: SparkSession, input_dir: str, k: int =
     return reports.top_specialties_per_state(dist, k)
 
 
+def providers_shared_over_counties_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Providers per state and county, each ZIP's shared over all its counties."""
+    return sharing.providers_shared_over_counties(_staged_providers(spark, input_dir),
+                                                  read_raw_table(spark, input_dir, CROSSWALK))
+
+
+def registry_growth_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """New providers per state and month, with running totals."""
+    return history.registry_growth(read_raw_table(spark, input_dir, PROVIDERS))
+
+
+def discover_table_links_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Columns of the raw tables that refer to each other, and possible keys."""
+    return links.discover_table_links(read_raw_tables(spark, input_dir))
+
+
 def unmapped_zip_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Providers per state whose ZIP has no primary county."""
     return reports.unmapped_zip_report(_staged_providers(spark, input_dir),

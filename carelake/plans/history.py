@@ -128,3 +128,26 @@ def specialty_access_gaps(providers: DataFrame, taxonomy: DataFrame, zip_county:
     return (pairs.join(having, ["state", "specialty_classification"], "left")
             .select("state", "specialty_classification", "counties",
                     (F.col("counties") - F.coalesce("having", F.lit(0))).alias("counties_without")))
+
+
+def registry_growth(raw: DataFrame) -> DataFrame:
+    """New providers per practice state and UTC month, without gaps, from the
+    state's first month to the last month in which anyone joined any state.
+
+    A provider joins a state in the month of the earliest enumeration date among
+    its rows there; rows without id, state or date don't count. With each month
+    stand the providers new in the twelve months up to it, and all so far.
+    """
+    day = F.to_utc_timestamp("enumeration_date", F.current_timezone())
+    joined = (raw.dropna(subset=["npi", "practice_state", "enumeration_date"])
+              .groupBy(F.col("practice_state").alias("state"), "npi").agg(F.min(day).alias("day"))
+              .groupBy("state", F.to_date(F.trunc("day", "month")).alias("month")).agg(F.count("*").alias("joined")))
+    last = joined.select(F.max("month")).scalar()
+    months = (joined.groupBy("state").agg(F.min("month").alias("first")).withColumn("last", last)
+              .select("state", F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month")))
+    so_far = Window.partitionBy("state").orderBy("month")  # a row per month
+    new = F.coalesce("joined", F.lit(0))
+    return (months.join(joined, ["state", "month"], "left")
+            .select("state", "month", new.alias("new_providers"),
+                    F.sum(new).over(so_far.rowsBetween(-11, 0)).alias("new_in_year"),
+                    F.sum(new).over(so_far.rowsBetween(Window.unboundedPreceding, 0)).alias("total_providers")))
