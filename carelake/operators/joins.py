@@ -16,17 +16,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Largest lookup broadcast to every executor: at most this many rows and this
-# many bytes of column data (text by its UTF-8 length, other values by a fixed
-# width). Both are measured, in one small job, on exactly the columns joined.
+# many bytes of column data (text by its UTF-8 length, arrays by their elements,
+# other values by a fixed width). Both are measured, in one small job, on exactly the columns joined.
 BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 _FIXED_WIDTH = 16
 
 
+def _value_bytes(field: T.StructField):
+    column, kind = F.col(f"`{field.name}`"), field.dataType
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(column), F.lit(0))
+    if isinstance(kind, T.ArrayType):
+        elements = F.coalesce(F.array_size(column), F.lit(0)).cast("bigint") * _FIXED_WIDTH
+        if isinstance(kind.elementType, T.StringType):
+            elements += F.coalesce(F.octet_length(F.array_join(column, "")), F.lit(0))
+        return elements + _FIXED_WIDTH
+    return F.lit(_FIXED_WIDTH)
+
+
 def _row_bytes(lookup: DataFrame):
-    sizes = [F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0))
-             if isinstance(f.dataType, (T.StringType, T.BinaryType)) else F.lit(_FIXED_WIDTH)
-             for f in lookup.schema.fields]
+    sizes = [_value_bytes(field) for field in lookup.schema.fields]
     total = F.lit(_FIXED_WIDTH)
     for size in sizes:
         total = total + size

@@ -8,9 +8,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from carelake.operators import aggregates, ordering
+from carelake.operators import aggregates, joins, ordering
 from carelake.plans import profiling
-from tests.compare import normalized, spark_rows
+from tests.compare import normalized, plan_text, spark_rows
 
 
 def skewed_rows(n=600, seed=3):
@@ -175,3 +175,11 @@ def test_bounded_broadcast_checks_rows_and_bytes(spark):
         assert fact.join(too_many, "k").count() == 1000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_broadcast_check_counts_what_arrays_hold(spark):
+    lookup = spark.range(3).selectExpr("id", "sequence(1, 1000) AS numbers", "array(repeat('x', 20000), NULL) AS texts")
+    for column, held in (("id", 0), ("numbers", 3 * 16_000), ("texts", 3 * 20_000)):
+        part = lookup.select(column)
+        assert "broadcast" in plan_text(joins.bounded_broadcast(part, max_bytes=held + 500), "extended")
+        assert "broadcast" not in plan_text(joins.bounded_broadcast(part, max_bytes=held), "extended")
