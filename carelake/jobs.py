@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from carelake.functions import (code_to_string, load_timestamp, pad_code, percentage, provider_name,
                                 provider_type, zero_fill, zip5)
 from carelake.operators import aggregates, checks, joins, ordering, relational
-from carelake.plans import cleaning, history, links, marts, profiling, publish, quality, reports, sharing, staging
+from carelake.plans import cleaning, cube, history, links, marts, profiling, publish, quality, reports, sharing, staging
 from carelake.session import work_location
 from carelake.sources import csv, parquet
 from carelake.sources.release import load_release
@@ -513,6 +513,11 @@ def registry_growth_job(spark: SparkSession, input_dir: str) -> DataFrame:
     return history.registry_growth(read_raw_table(spark, input_dir, PROVIDERS))
 
 
+def provider_cube_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Distinct providers, ZIPs and specialty codes for every subset of state, type and grouping."""
+    return cube.provider_cube(_staged_providers(spark, input_dir), read_raw_table(spark, input_dir, TAXONOMY))
+
+
 def discover_table_links_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Columns of the raw tables that refer to each other, and possible keys."""
     return links.discover_table_links(read_raw_tables(spark, input_dir))
