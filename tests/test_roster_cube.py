@@ -37,6 +37,15 @@ def test_roster_finds_the_nearest_names(spark):
     assert {e[3] for e in expected} == {None, 0, 1, 2}
 
 
+def test_roster_keys_are_not_broadcast(spark):
+    # Names made up for the test. A table of keys looks small to the planner, but isn't.
+    providers = spark.createDataFrame([(str(i), "Individual", f"Maria Lopez {i}", "CA", "90001", None) for i in range(50)], STAGED)
+    got = roster.match_roster(spark.createDataFrame([("maria lopes 7", "90001")], "roster_name string, zip_code string"), providers)
+    assert [(r["provider_id"], r["edits"], r["matches"]) for r in got.collect()] == [("7", 1, 1)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key" in plan and "BroadcastHashJoin [key" not in plan
+
+
 def test_cube_counts_each_level_by_itself(spark):
     providers = spark.createDataFrame(
         [("1", "Individual", "a", "CA", "90001", "t1"), ("1", "Individual", "a", "CA", "90001", "t1"),
