@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.plans.marts import ROLLUP_KEYS, provider_rollup, providers_by_state
+from carelake.plans.marts import ROLLUP_KEYS, providers_by_state
 from carelake.plans.staging import AsOf, stage_providers
 
 
@@ -49,17 +49,28 @@ def read_staged_table(spark: SparkSession, table: str) -> DataFrame:
 VERSIONS = 3
 
 
+def _state_values(providers: DataFrame) -> DataFrame:
+    """What the per-state mart needs of staged providers, with the columns of a
+    rollup: each state's ZIPs with their rows by type, and its specialty codes.
+    These are far fewer than the combinations of ZIP and code."""
+    none = F.lit(None).cast("string")
+    zips = F.struct("zip_code", none.alias("taxonomy_code"), "provider_type", F.lit(1).cast("bigint").alias("rows"))
+    codes = F.struct(none.alias("zip_code"), "taxonomy_code", none.alias("provider_type"), F.lit(0).cast("bigint").alias("rows"))
+    return (providers.select("state", F.explode(F.array(zips, codes)).alias("value")).select("state", "value.*")
+            .groupBy(*ROLLUP_KEYS).agg(F.sum("rows").alias("rows")))
+
+
 def maintain_providers_by_state(spark: SparkSession, landing: str, state_dir: str,
                                 checkpoint: str, schema: T.StructType,
                                 files_per_batch: int | None = None) -> None:
     """Keep the per-state mart under ``state_dir`` current as files land.
 
-    The running state is the provider rollup (rows per state, ZIP, specialty
-    code and type) of everything processed so far. Batch ``n`` merges its own
-    rollup into version ``n - 1`` and writes version ``n``; batch ids are
+    The running state is a rollup of everything processed so far: each state's
+    ZIPs with their rows by type, and its specialty codes. Batch ``n`` merges its
+    own rollup into version ``n - 1`` and writes version ``n``; batch ids are
     consecutive and a batch is replayed with the same files after a failure,
     so a replay rewrites the same version and nothing is counted twice. The
-    state's size is bounded by the distinct combinations, not by the rows
+    state's size is bounded by the distinct ZIPs and codes, not by the rows
     seen. Versions take turns in ``VERSIONS`` folders, so storage stays bounded
     and a new mart never replaces the one that readers see.
     """
@@ -67,7 +78,7 @@ def maintain_providers_by_state(spark: SparkSession, landing: str, state_dir: st
         return f"{state_dir}/{kind}/version={batch_id % VERSIONS}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = provider_rollup(stage_providers(batch))
+        current = _state_values(stage_providers(batch))
         if batch_id > 0:
             previous = spark.read.parquet(folder("rollup", batch_id - 1))
             current = (current.unionByName(previous).groupBy(*ROLLUP_KEYS)

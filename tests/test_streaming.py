@@ -94,3 +94,13 @@ def test_an_unfinished_batch_leaves_the_mart_and_storage_bounded(spark, scratch)
     turn = spark.read.parquet(f"{state}/mart").agg({"batch_id": "max"}).first()[0] + 1
     spark.read.parquet(f"{state}/mart").drop("version").limit(0).write.mode("overwrite").parquet(f"{state}/mart/version={turn % streams.VERSIONS}")
     assert spark_rows(streams.read_providers_by_state(spark, state)) == before
+
+
+def test_running_state_holds_values_and_not_their_combinations(spark, scratch):
+    rows = [(n, "1", None, "Last", "First", "CA", f"900{n % 10}0", f"X{n // 10}") for n in range(100)]
+    part = spark.createDataFrame(rows, PROVIDER_SCHEMA)
+    for _ in range(2):
+        part.write.mode("append").parquet(f"{scratch}/landing")
+        streams.maintain_providers_by_state(spark, f"{scratch}/landing", f"{scratch}/state", f"{scratch}/ckpt", part.schema)
+    assert spark.read.parquet(f"{scratch}/state/rollup/version=1").count() == 10 + 10
+    assert [tuple(r) for r in streams.read_providers_by_state(spark, f"{scratch}/state").collect()] == [("CA", 200, 200, 0, 10, 10, 100.0)]
