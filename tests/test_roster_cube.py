@@ -60,3 +60,11 @@ def test_cube_counts_each_level_by_itself(spark):
     assert len(got) == 1 + 2 + 2 + 3 + 3 + 4 + 4 + 4
     empty = cube.provider_cube(providers.limit(0), codes.limit(0)).collect()
     assert [tuple(r) for r in empty] == [("", None, None, None, 0, 0, 0)]
+
+
+def test_cube_takes_few_rows_through_the_levels(spark):
+    rows = [(str(i), "Individual", "a", "CA", "90001", "t1") for i in range(1000)]
+    table = cube.provider_cube(spark.createDataFrame(rows, STAGED), spark.createDataFrame([("t1", "G")], "code string, grouping string"))
+    assert {tuple(r)[4:] for r in table.collect()} == {(1000, 1, 1)}
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan and plan.index("explode(flatten") < plan.index("collect_set")
