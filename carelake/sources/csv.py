@@ -77,16 +77,21 @@ def csv_scan_lenient(spark: SparkSession, path: str, infer_rows: int = 10_000) -
 # quotes survive any reader. NULL and the empty string are both written as
 # an empty quoted field and both read back as NULL.
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "quoteAll": "true"}
+# A file whose values may have line breaks is read by one task, so files stay moderate.
+ROWS_PER_FILE = 200_000
 
 
 def csv_sink(df: DataFrame, uri: str, partitions: int | None = None) -> int:
     """Write ``df`` as CSV with a header, replacing earlier output; return the
-    number of rows written, observed during the write itself (no second pass)."""
+    number of rows written, observed during the write itself (no second pass).
+    ``partitions`` is the largest number of files; without it, each file has at
+    most :data:`ROWS_PER_FILE` rows."""
     observation = Observation("csv_sink")
     counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     if partitions:
         counted = counted.coalesce(partitions)
-    counted.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(uri.rstrip("/"))
+    (counted.write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
+     .option("maxRecordsPerFile", 0 if partitions else ROWS_PER_FILE).csv(uri.rstrip("/")))
     return int(observation.get["rows"])
 
 
@@ -114,5 +119,5 @@ def sample_export(df: DataFrame, uri: str, n: int = 100,
     rows = text.coalesce(1).checkpoint(eager=True)
     if rows.isEmpty():
         return spark.createDataFrame([], rows.schema)
-    csv_sink(rows, uri)
+    csv_sink(rows, uri, partitions=1)
     return read_csv_text(spark, uri, rows.columns)

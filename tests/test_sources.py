@@ -119,3 +119,12 @@ def test_table_inventory_reports_bad_datasets(spark, scratch):
     assert (got["empty"]["status"], got["empty"]["row_count"]) == ("empty", 0)
     assert (got["missing"]["status"], got["missing"]["size_bytes"]) == ("missing", None)
     assert got["corrupt"]["status"] == "unreadable" and got["corrupt"]["size_bytes"] > 0
+
+
+def test_csv_files_stay_moderate(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    rows = spark.range(35).selectExpr("concat(id, '\\n') AS text").coalesce(1)
+    assert csv.csv_sink(rows, f"{scratch}/many") == 35
+    scanned = csv.csv_scan(spark, f"{scratch}/many", multi_line=True)
+    assert len(scanned.inputFiles()) == 4 and scanned.exceptAll(rows).count() == 0 and scanned.count() == 35
+    assert len(csv.sample_export(rows, f"{scratch}/one", n=30).inputFiles()) == 1
