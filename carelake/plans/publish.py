@@ -110,6 +110,8 @@ def _register_table(spark: SparkSession, name: str, df: DataFrame, location: str
                     partition_by: str | None = None) -> None:
     """Make the mart stored at ``location`` readable as table ``name``. The directory
     is a view over its stored table, which gives states as they were."""
+    # A view that the session has under this name would hide the table, also from DROP.
+    spark.catalog.dropTempView(name)
     view = name if partition_by else None
     if view:
         spark.sql(f"DROP VIEW IF EXISTS {view}")
@@ -129,6 +131,13 @@ def _register_table(spark: SparkSession, name: str, df: DataFrame, location: str
         spark.sql(f"CREATE VIEW {view} AS SELECT {columns} FROM {name}")
 
 
+def _store_table(spark: SparkSession, name: str, df: DataFrame, location: str,
+                 partition_by: str | None = None) -> None:
+    """Replace the mart at ``location`` and make it readable as table ``name``."""
+    write_mart(name, df, location, df.count())
+    _register_table(spark, name, df, location, partition_by)
+
+
 def stage_once(spark: SparkSession, raw: Mapping[str, DataFrame], location: str,
                as_of: AsOf = None) -> dict[str, DataFrame]:
     """Write the staged inputs the marts need under ``location`` and return
