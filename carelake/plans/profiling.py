@@ -223,7 +223,10 @@ def _dataset_status(spark: SparkSession, path: str) -> tuple[str, int | None, in
         missing = "PATH_NOT_FOUND" in str(error) or "FileNotFoundException" in str(error)
         return "missing" if missing else "unreadable", None, None, None
     try:
-        table = spark.read.parquet(path)
+        # Damaged files are passed over here, so a dataset without a readable one is
+        # known before a job fails on it. The count takes all files or none.
+        schema = spark.read.option("ignoreCorruptFiles", "true").parquet(path).schema
+        table = spark.read.schema(schema).parquet(path)
         rows = table.count()
         return ("ok" if rows else "empty"), rows, len(table.columns), int(size)
     except Exception:  # listed but not a readable Parquet dataset

@@ -121,6 +121,24 @@ def test_table_inventory_reports_bad_datasets(spark, scratch):
     assert got["corrupt"]["status"] == "unreadable" and got["corrupt"]["size_bytes"] > 0
 
 
+def test_table_inventory_finds_damaged_datasets_without_failed_jobs(spark, scratch):
+    spark.range(100).repartition(2).write.parquet(f"{scratch}/whole")
+    os.makedirs(f"{scratch}/cut")
+    for name in os.listdir(f"{scratch}/whole"):
+        if name.endswith(".parquet"):  # damaged on purpose for this test
+            with open(f"{scratch}/whole/{name}", "rb") as whole, open(f"{scratch}/cut/{name}", "wb") as cut:
+                cut.write(whole.read()[:200])
+    spark.sparkContext.setJobGroup("inventory", "inventory of a damaged dataset")
+    try:
+        got = table_inventory(spark, {"cut": f"{scratch}/cut", "whole": f"{scratch}/whole"}).collect()
+        tracker = spark.sparkContext.statusTracker()
+        states = {tracker.getJobInfo(job).status for job in tracker.getJobIdsForGroup("inventory")}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [(r["dataset"], r["status"], r["row_count"]) for r in got] == [("cut", "unreadable", None), ("whole", "ok", 100)]
+    assert states == {"SUCCEEDED"}
+
+
 def test_csv_files_stay_moderate(spark, scratch, monkeypatch):
     monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
     rows = spark.range(35).selectExpr("concat(id, '\\n') AS text").coalesce(1)
