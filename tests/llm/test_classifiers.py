@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -81,3 +82,16 @@ def test_held_out_toxicity(spark, data_root):
     n = {(r["toxic"], r["predicted"]): r["count"] for r in rows}
     assert n[1, 1] > 0.85 * (n[1, 1] + n.get((1, 0), 0))
     assert n.get((0, 1), 0) < 0.01 * n[0, 0]
+
+
+def test_fitting_needs_little_memory_beside_the_examples():
+    rng = np.random.default_rng(3)
+    features = [np.sort(rng.choice(4000, 1000, replace=False)).astype("<u2") for _ in range(2000)]
+    model = toxicity.ToxicityModel(np.arange(4000, dtype=np.uint64), rng.normal(0, 1, 4000), np.zeros(4000), 0.0)
+    tracemalloc.start()
+    try:
+        toxicity.fit_weights(model, features, np.arange(2000) % 2, steps=2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 10 * 2000 * 1000  # bytes for each feature of each example
