@@ -103,3 +103,24 @@ def test_documents_without_ids_are_not_multiplied(spark):
     join.scratch.keep = counted
     join.link(join.star(0), "first")
     assert 0 < sizes["texts-first"] <= 90 and sizes["links-first"] == 60
+
+
+def test_texts_are_hashed_again_only_where_ids_are_shared(spark, monkeypatch):
+    # Made up for the test: groups of three near copies.
+    texts = [" ".join(f"g{n // 3}w{i}" for i in range(60)) + f" end{n}" for n in range(30)]
+    hashed = []
+    describe = jaccard.shingle_set
+    for ids, again in ((range(30), False), ([n // 2 for n in range(30)], True)):
+        docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id int, text string")
+        grouped = jaccard._grouped
+
+        def first_grouped(*args):
+            found = grouped(*args)
+            hashed.clear()  # what follows decides which rows stay
+            return found
+
+        monkeypatch.setattr(jaccard, "_grouped", first_grouped)
+        monkeypatch.setattr(jaccard, "shingle_set", lambda *args: hashed.append(args) or describe(*args))
+        assert jaccard.without_near_copies(docs).count() == 10
+        assert bool(hashed) == again
+        monkeypatch.undo()
