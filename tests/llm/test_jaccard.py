@@ -1,6 +1,7 @@
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 
@@ -124,3 +125,15 @@ def test_texts_are_hashed_again_only_where_ids_are_shared(spark, monkeypatch):
         assert jaccard.without_near_copies(docs).count() == 10
         assert bool(hashed) == again
         monkeypatch.undo()
+
+
+def test_repeated_shingles_are_counted_in_little_memory():
+    values = np.random.default_rng(3).integers(0, 1_500_000, 1_000_000).astype(np.uint64)
+    expected, counts = np.unique(values, return_counts=True)
+    held = [values[:10], values[10:].copy()]
+    tracemalloc.start()
+    found, n = jaccard._repeated(held)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == expected[counts > 1].tolist() and n.tolist() == counts[counts > 1].tolist()
+    assert peak < 2.5 * values.nbytes
